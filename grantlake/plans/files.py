@@ -249,3 +249,15 @@ SELECT f.file, coalesce(n.dataset, f.stem) AS dataset, n.dataset IS NOT NULL AS
 FROM f LEFT JOIN names n ON lower(n.dataset) = lower(f.stem)
 LEFT JOIN lineage l ON l.dataset = n.dataset
 """
+
+
+def parse_landed_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Fields of every accepted landed CSV line, one row per named column."""
+    from grantlake.sources.csv_text import parse_lines
+    return parse_lines(Landing(spark, landed_dir).csv_lines)
+
+
+def csv_reject_report(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per landed CSV file: delimiter and accepted, rejected, padded and empty lines."""
+    from grantlake.sources.csv_text import reject_report
+    return reject_report(Landing(spark, landed_dir).csv_lines)
