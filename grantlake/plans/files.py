@@ -132,7 +132,7 @@ def _drops(spark: SparkSession, landed_dir: str) -> DataFrame:
     return Landing(spark, landed_dir).file_drops
 
 
-def _check_times(drops: DataFrame, snapshot_time=None, check_time=None):
+def check_times(drops: DataFrame, snapshot_time=None, check_time=None):
     last = drops.agg(F.max("seen_at")).first()[0]
     check = check_time or last
     snap = snapshot_time or (check - DEFAULT_SNAPSHOT_AGE)
@@ -153,7 +153,7 @@ def changed_files(spark: SparkSession, landed_dir: str, snapshot_time=None, chec
                   force: bool = False) -> DataFrame:
     """Watched files changed since the snapshot time (default: 30 days before the check)."""
     drops = _drops(spark, landed_dir)
-    snap, check = _check_times(drops, snapshot_time, check_time)
+    snap, check = check_times(drops, snapshot_time, check_time)
     return changes(drops, snap, check, force)
 
 
