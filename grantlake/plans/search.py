@@ -260,6 +260,33 @@ def search_hits_with_catalogue(spark: SparkSession, landed_dir: str) -> DataFram
     return with_catalogue(hybrid(docs, queries), StarModel.from_folder(spark, landed_dir))
 
 
+def approximate_search(docs: DataFrame, queries: DataFrame, **kwargs) -> DataFrame:
+    """Cosine k nearest documents scored within probed vector cells (see operators.cells)."""
+    from grantlake.operators.cells import approximate_knn
+    hits = approximate_knn(valid_documents(docs), valid_queries(queries), **kwargs)
+    return hits.join(docs.select("id", "project_id"), "id").select(
+        "query_id", "rank", "id", "project_id", "distance",
+        similarity(F.col("distance")).alias("similarity"))
+
+
+def vector_cell_assignments(docs: DataFrame, **kwargs) -> DataFrame:
+    """Valid documents with their vector cell and similarity to the cell centre."""
+    from grantlake.operators.cells import assign_cells, fit_cells
+    valid = valid_documents(docs).select("id", "project_id", "embedding")
+    celled = assign_cells(valid, fit_cells(valid, **kwargs))
+    return celled.select("id", "project_id", "cell", "centre_similarity")
+
+
+def approximate_knn(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Approximate cosine k nearest documents per request (cell-pruned)."""
+    return approximate_search(*_tables(spark, landed_dir))
+
+
+def vector_cells(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Cell assignments of the search vectors."""
+    return vector_cell_assignments(_tables(spark, landed_dir)[0])
+
+
 def facet_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Search documents per country and per year."""
     return facets(_tables(spark, landed_dir)[0])

@@ -70,3 +70,30 @@ def test_highlights_mark_matches(spark):
     assert row.highlights["title"] == "<mark>Solar</mark> cells"
     words = row.highlights["abstract"].split(" ")
     assert len(words) == 17 and words[8] == "<mark>solar</mark>"
+
+
+def test_approximate_knn_recall_against_exact(tables):
+    docs, queries = tables
+    exact, approx = {}, {}
+    for r in search.vector_search(docs, queries).collect():
+        exact.setdefault(r.query_id, set()).add(r.id)
+    rows = search.approximate_search(docs, queries).collect()
+    for r in rows:
+        approx.setdefault(r.query_id, []).append(r)
+    n_docs = search.valid_documents(docs).count()
+    ks = {r.query_id: r.k for r in search.valid_queries(queries).collect()}
+    recall = sum(len({r.id for r in approx.get(q, [])} & exact.get(q, set())) / min(k, n_docs)
+                 for q, k in ks.items()) / len(ks)
+    assert recall >= 0.9
+    for q, hits in approx.items():
+        hits.sort(key=lambda r: r.rank)
+        assert [r.rank for r in hits] == list(range(1, len(hits) + 1)) and len(hits) <= ks[q]
+        assert len({r.id for r in hits}) == len(hits)
+        assert all((a.distance, a.id) <= (b.distance, b.id) for a, b in zip(hits, hits[1:]))
+
+
+def test_vector_cells_cover_valid_documents(tables):
+    docs, _ = tables
+    cells = search.vector_cell_assignments(docs)
+    assert cells.count() == search.valid_documents(docs).count()
+    assert cells.where("cell IS NULL OR centre_similarity > 1.000001").count() == 0
