@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.pairs import shared_group_pairs
 from grantlake.plans.catalogue import project_country_pairs, sorted_countries
-from grantlake.plans.gold import GOLD_CTES, StarModel
+from grantlake.plans.gold import GOLD_CTES, StarModel, cached_model
 
 TOP_ORGANIZATIONS = 100
 
@@ -115,7 +115,7 @@ def project_countries(model: StarModel) -> DataFrame:
 
 def _job(fn):
     def job(spark: SparkSession, landed_dir: str) -> DataFrame:
-        return fn(StarModel.from_folder(spark, landed_dir))
+        return fn(cached_model(spark, landed_dir))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job

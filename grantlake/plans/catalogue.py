@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.plans.gold import StarModel
+from grantlake.plans.gold import StarModel, cached_model
 
 CATALOGUE_LIMIT = 1000
 
@@ -78,18 +78,18 @@ def catalogue(model: StarModel, country: str | None = None, year: int | None = N
 
 def project_catalogue(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Star query without filters."""
-    return catalogue(StarModel.from_folder(spark, landed_dir))
+    return catalogue(cached_model(spark, landed_dir))
 
 
 def project_catalogue_by_country(spark: SparkSession, landed_dir: str,
                                  country: str = " de ") -> DataFrame:
     """Star query restricted to participations from one country (default: DE)."""
-    return catalogue(StarModel.from_folder(spark, landed_dir), country=country)
+    return catalogue(cached_model(spark, landed_dir), country=country)
 
 
 def project_catalogue_by_year(spark: SparkSession, landed_dir: str, year: int = 2020) -> DataFrame:
     """Star query restricted to projects starting in one year (default: 2020)."""
-    return catalogue(StarModel.from_folder(spark, landed_dir), year=year)
+    return catalogue(cached_model(spark, landed_dir), year=year)
 
 
 # ---------------------------------------------------------------------------

@@ -42,6 +42,24 @@ GOLD_TABLES = [
     "bridge_project_priority", "project_link_counts",
 ]
 
+# What each Gold table is built from (dimensions before the tables using their keys).
+GOLD_DEPENDENCIES = {
+    "dim_project": [],
+    "dim_organization": [],
+    "dim_topic": [],
+    "dim_program": [],
+    "dim_policy_priority": [],
+    "fact_funding": ["dim_organization", "dim_project"],
+    "dim_time": ["dim_project"],
+    "dim_country": ["dim_organization"],
+    "bridge_project_topic": ["dim_topic"],
+    "bridge_project_program": ["dim_program"],
+    "bridge_project_priority": ["dim_policy_priority"],
+    "dim_status": ["dim_project"],
+    "project_link_counts": ["dim_project"],
+    "bridge_project_status": ["dim_project", "dim_status"],
+}
+
 # Code dimensions: Silver table, code column, label column, and output names.
 CODE_DIMENSIONS = {
     "topic": ("topics", "topic", "title", "topic_id", "topic_code", "topic_name"),
@@ -283,6 +301,36 @@ class StarModel:
         return getattr(self, name)
 
 
+def build_waves(names: list[str]) -> list[list[str]]:
+    """Group tables into waves; every table's dependencies are in earlier waves."""
+    wanted = set(names)
+    for name in names:
+        wanted.update(GOLD_DEPENDENCIES[name])
+    done: set[str] = set()
+    waves = []
+    while wanted - done:
+        wave = [t for t in GOLD_TABLES if t in wanted - done
+                and all(d in done for d in GOLD_DEPENDENCIES[t])]
+        waves.append(wave)
+        done.update(wave)
+    return waves
+
+
+def materialize_tables(model: StarModel, names: list[str], parallel: int = 4) -> dict[str, DataFrame]:
+    """Build ``names`` (and what they need) wave by wave, independent tables concurrently.
+
+    Spark runs jobs submitted from several driver threads side by side, so
+    small tables no longer wait for each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    built: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for wave in build_waves(names):
+            for name, df in zip(wave, pool.map(model.table, wave)):
+                built[name] = df
+    return {n: built[n] for n in names}
+
+
 def lake_writer(lake: Lake) -> Materialize:
     """A materialize hook that replaces each Gold table in the lake and reads it back."""
     return lambda name, df: lake.write(df, "gold", name)
@@ -295,6 +343,27 @@ def written_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = N
     return StarModel.from_folder(spark, landed_dir, materialize=lake_writer(lake), **kwargs)
 
 
+def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> StarModel:
+    """A model whose tables are materialized once per landing state and then reused.
+
+    Tables live under ``<lake>/cache/<fingerprint>/gold``, where the
+    fingerprint digests the landed files' sizes and modification times, so
+    changed inputs get a fresh build and unchanged ones are read back.
+    A table is reused only after its write committed (``_SUCCESS``).
+    """
+    from grantlake.sources.landing import LANDED_DATASETS, landing_fingerprint, path_exists
+    root = lake_dir_for(spark, landed_dir, lake_dir)
+    key = landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))
+    lake = Lake(spark, f"{root}/cache/{key}")
+
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        if path_exists(spark, lake.path("gold", name) + "/_SUCCESS"):
+            return spark.read.parquet(lake.path("gold", name))
+        return lake.write(df, "gold", name)
+
+    return StarModel.from_folder(spark, landed_dir, materialize=materialize)
+
+
 def _build(name: str) -> Callable[..., DataFrame]:
     def job(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> DataFrame:
         return written_model(spark, landed_dir, lake_dir).table(name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.text import utrim
 from grantlake.operators.ordering import POSITION
-from grantlake.plans.gold import GOLD_CTES, GOLD_TABLES, StarModel
+from grantlake.plans.gold import GOLD_CTES, GOLD_TABLES, StarModel, cached_model
 from grantlake.plans.silver import sql_trim
 from grantlake.sources.landing import LANDED_DATASETS, Landing
 
@@ -82,7 +82,8 @@ def row_count_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def load_report(model: StarModel) -> DataFrame:
     """Row counts of every Gold table."""
-    return row_count_report({name: model.table(name) for name in GOLD_TABLES})
+    from grantlake.plans.gold import materialize_tables
+    return row_count_report(materialize_tables(model, list(GOLD_TABLES)))
 
 
 def duplicate_rows(landing: Landing) -> DataFrame:
@@ -114,17 +115,17 @@ def name_variants(participations: DataFrame) -> DataFrame:
 
 def gold_key_violations(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Duplicate values of the unique Gold dimension keys."""
-    return key_violations(StarModel.from_folder(spark, landed_dir))
+    return key_violations(cached_model(spark, landed_dir))
 
 
 def gold_dangling_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Fact and bridge keys pointing at no dimension row."""
-    return dangling_keys(StarModel.from_folder(spark, landed_dir))
+    return dangling_keys(cached_model(spark, landed_dir))
 
 
 def gold_load_report(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Row counts of the Gold tables built from the landing folder."""
-    return load_report(StarModel.from_folder(spark, landed_dir))
+    return load_report(cached_model(spark, landed_dir))
 
 
 def duplicate_landing_rows(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from grantlake.functions.text import WHITESPACE_CLASS, tokens, utrim
 from grantlake.operators.bm25 import bm25_scores, document_terms, query_terms
 from grantlake.operators.knn import knn
 from grantlake.plans.catalogue import project_country_pairs, sorted_countries
-from grantlake.plans.gold import StarModel
+from grantlake.plans.gold import StarModel, cached_model
 from grantlake.sources.landing import Landing
 
 VECTOR_DIM = 384
@@ -257,7 +257,7 @@ def search_highlights(spark: SparkSession, landed_dir: str) -> DataFrame:
 def search_hits_with_catalogue(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Hybrid hits with the projects' programmes and participant countries."""
     docs, queries = _tables(spark, landed_dir)
-    return with_catalogue(hybrid(docs, queries), StarModel.from_folder(spark, landed_dir))
+    return with_catalogue(hybrid(docs, queries), cached_model(spark, landed_dir))
 
 
 def approximate_search(docs: DataFrame, queries: DataFrame, **kwargs) -> DataFrame:

@@ -84,3 +84,25 @@ class Lake:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop-supported file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def landing_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A digest of the landed files' paths, sizes and modification times.
+
+    Only file metadata is read (the binary-file source skips file contents
+    when they are not selected).
+    """
+    import hashlib
+    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
+    files = (spark.read.format("binaryFile").load(paths)
+             .select("path", "length", "modificationTime").collect())
+    digest = hashlib.sha1()
+    for row in sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files):
+        digest.update(repr(row).encode("utf-8"))
+    return digest.hexdigest()[:16]
