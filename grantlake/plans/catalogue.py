@@ -71,9 +71,11 @@ def catalogue(model: StarModel, country: str | None = None, year: int | None = N
     top_ids = F.broadcast(top.select(F.col("project_id").alias("projectID")).distinct())
     countries = sorted_countries(pairs.join(top_ids, "projectID", "left_semi"))
     countries = countries.withColumnRenamed("projectID", "project_id")
-    return (top.join(F.broadcast(countries), "project_id", "left")
+    rows = (top.join(F.broadcast(countries), "project_id", "left")
             .select("project_id", "title", "program", "year",
                     F.coalesce("countries", F.array().cast("array<string>")).alias("countries")))
+    # At most `limit` rows: one partition, returned in catalogue order.
+    return rows.coalesce(1).sortWithinPartitions(*catalogue_order())
 
 
 def project_catalogue(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -87,15 +87,19 @@ def load_report(model: StarModel) -> DataFrame:
 
 
 def duplicate_rows(landing: Landing) -> DataFrame:
-    """Per landed dataset: rows, distinct rows ignoring load metadata, and repeats."""
+    """Per landed dataset: rows, distinct rows ignoring load metadata, and repeats.
+
+    One aggregation per table: rows are grouped by content (nulls equal),
+    then the group sizes are summed and counted.
+    """
     frames = []
     for name in LANDED_DATASETS:
         df = landing.table(name)
         content = [c for c in df.columns if c not in POSITION]
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.select(*content).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        frames.append(total.crossJoin(distinct).select(F.lit(name).alias("table_name"), "rows",
-                                                       "distinct_rows"))
+        groups = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+                                 F.count(F.lit(1)).alias("distinct_rows"))
+                      .select(F.lit(name).alias("table_name"), "rows", "distinct_rows"))
     return _union(frames).withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
 
