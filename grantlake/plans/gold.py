@@ -202,7 +202,7 @@ def project_link_counts(projects: DataFrame, web_links: DataFrame, web_items: Da
                     F.coalesce("num_web_items", F.lit(0)).cast("bigint").alias("num_web_items")))
 
 
-Materialize = Callable[[str, DataFrame], DataFrame]
+Materialize = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
 class StarModel:
@@ -211,7 +211,7 @@ class StarModel:
     def __init__(self, silver: SilverTables, materialize: Materialize | None = None,
                  organization_grain: str = "organisation"):
         self.silver = silver
-        self._materialize = materialize or (lambda name, df: df)
+        self._materialize = materialize or (lambda name, build: build())
         if organization_grain not in ("organisation", "row"):
             raise ValueError("organization_grain must be 'organisation' or 'row'")
         self.organization_grain = organization_grain
@@ -226,26 +226,27 @@ class StarModel:
 
     @cached_property
     def dim_project(self) -> DataFrame:
-        return self._materialize("dim_project", self._project_rows.drop(*POSITION))
+        return self._materialize("dim_project", lambda: self._project_rows.drop(*POSITION))
 
     @cached_property
     def dim_organization(self) -> DataFrame:
         build = dim_organization if self.organization_grain == "organisation" \
             else dim_organization_row_grain
-        return self._materialize("dim_organization", build(self.silver.organizations_info))
+        return self._materialize("dim_organization",
+                                 lambda: build(self.silver.organizations_info))
 
     @cached_property
     def fact_funding(self) -> DataFrame:
-        return self._materialize("fact_funding", fact_funding(
+        return self._materialize("fact_funding", lambda: fact_funding(
             self.silver.organizations_project, self.dim_organization, self.dim_project))
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return self._materialize("dim_time", dim_time(self.dim_project))
+        return self._materialize("dim_time", lambda: dim_time(self.dim_project))
 
     @cached_property
     def dim_country(self) -> DataFrame:
-        return self._materialize("dim_country", dim_country(self.dim_organization))
+        return self._materialize("dim_country", lambda: dim_country(self.dim_organization))
 
     def _code_dimension(self, kind: str) -> DataFrame:
         table, code, label, id_col, code_out, name_out = CODE_DIMENSIONS[kind]
@@ -257,42 +258,44 @@ class StarModel:
 
     @cached_property
     def dim_topic(self) -> DataFrame:
-        return self._materialize("dim_topic", self._code_dimension("topic"))
+        return self._materialize("dim_topic", lambda: self._code_dimension("topic"))
 
     @cached_property
     def bridge_project_topic(self) -> DataFrame:
-        return self._materialize("bridge_project_topic", self._code_bridge("topic", self.dim_topic))
+        return self._materialize("bridge_project_topic",
+                                 lambda: self._code_bridge("topic", self.dim_topic))
 
     @cached_property
     def dim_program(self) -> DataFrame:
-        return self._materialize("dim_program", self._code_dimension("program"))
+        return self._materialize("dim_program", lambda: self._code_dimension("program"))
 
     @cached_property
     def bridge_project_program(self) -> DataFrame:
         return self._materialize("bridge_project_program",
-                                 self._code_bridge("program", self.dim_program))
+                                 lambda: self._code_bridge("program", self.dim_program))
 
     @cached_property
     def dim_policy_priority(self) -> DataFrame:
-        return self._materialize("dim_policy_priority", self._code_dimension("policy_priority"))
+        return self._materialize("dim_policy_priority",
+                                 lambda: self._code_dimension("policy_priority"))
 
     @cached_property
     def bridge_project_priority(self) -> DataFrame:
-        return self._materialize("bridge_project_priority",
-                                 self._code_bridge("policy_priority", self.dim_policy_priority))
+        return self._materialize("bridge_project_priority", lambda: self._code_bridge(
+            "policy_priority", self.dim_policy_priority))
 
     @cached_property
     def dim_status(self) -> DataFrame:
-        return self._materialize("dim_status", dim_status(self._project_rows))
+        return self._materialize("dim_status", lambda: dim_status(self._project_rows))
 
     @cached_property
     def bridge_project_status(self) -> DataFrame:
         return self._materialize("bridge_project_status",
-                                 bridge_project_status(self.dim_project, self.dim_status))
+                                 lambda: bridge_project_status(self.dim_project, self.dim_status))
 
     @cached_property
     def project_link_counts(self) -> DataFrame:
-        return self._materialize("project_link_counts", project_link_counts(
+        return self._materialize("project_link_counts", lambda: project_link_counts(
             self.dim_project, self.silver.webLink, self.silver.webItem))
 
     def table(self, name: str) -> DataFrame:
@@ -333,7 +336,7 @@ def materialize_tables(model: StarModel, names: list[str], parallel: int = 4) ->
 
 def lake_writer(lake: Lake) -> Materialize:
     """A materialize hook that replaces each Gold table in the lake and reads it back."""
-    return lambda name, df: lake.write(df, "gold", name)
+    return lambda name, build: lake.write(build(), "gold", name)
 
 
 def written_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None,
@@ -356,10 +359,10 @@ def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = No
     key = landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))
     lake = Lake(spark, f"{root}/cache/{key}")
 
-    def materialize(name: str, df: DataFrame) -> DataFrame:
+    def materialize(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if path_exists(spark, lake.path("gold", name) + "/_SUCCESS"):
             return spark.read.parquet(lake.path("gold", name))
-        return lake.write(df, "gold", name)
+        return lake.write(build(), "gold", name)
 
     return StarModel.from_folder(spark, landed_dir, materialize=materialize)
 
