@@ -334,35 +334,42 @@ def materialize_tables(model: StarModel, names: list[str], parallel: int = 4) ->
     return {n: built[n] for n in names}
 
 
-def lake_writer(lake: Lake) -> Materialize:
+def lake_writer(lake: Lake, tag: str | None = None) -> Materialize:
     """A materialize hook that replaces each Gold table in the lake and reads it back."""
-    return lambda name, build: lake.write(build(), "gold", name)
+    return lambda name, build: lake.write(build(), "gold", name, tag=tag)
 
 
 def written_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None,
                   **kwargs) -> StarModel:
     """A model whose tables are written to the lake as they are first used."""
     lake = Lake(spark, lake_dir_for(spark, landed_dir, lake_dir))
-    return StarModel.from_folder(spark, landed_dir, materialize=lake_writer(lake), **kwargs)
+    return StarModel.from_folder(spark, landed_dir,
+                                 materialize=lake_writer(lake, landing_state(spark, landed_dir)),
+                                 **kwargs)
+
+
+def landing_state(spark: SparkSession, landed_dir: str) -> str:
+    """Fingerprint of the landed tables Gold is built from."""
+    from grantlake.sources.landing import LANDED_DATASETS, landing_fingerprint
+    return landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))
 
 
 def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> StarModel:
-    """A model whose tables are materialized once per landing state and then reused.
+    """Gold from the lake when it was built from the current landing state, else built once.
 
-    Tables live under ``<lake>/cache/<fingerprint>/gold``, where the
-    fingerprint digests the landed files' sizes and modification times, so
-    changed inputs get a fresh build and unchanged ones are read back.
-    A table is reused only after its write committed (``_SUCCESS``).
+    Every Gold write leaves a ``_BUILT_<fingerprint>`` marker, where the
+    fingerprint digests the landed files' sizes and modification times.  A
+    stored table with the current marker is read as it is; any other table
+    is built (with what it needs), written and marked, so reports after a
+    refresh read its tables and changed inputs always get a fresh build.
     """
-    from grantlake.sources.landing import LANDED_DATASETS, landing_fingerprint, path_exists
-    root = lake_dir_for(spark, landed_dir, lake_dir)
-    key = landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))
-    lake = Lake(spark, f"{root}/cache/{key}")
+    lake = Lake(spark, lake_dir_for(spark, landed_dir, lake_dir))
+    state = landing_state(spark, landed_dir)
 
     def materialize(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if path_exists(spark, lake.path("gold", name) + "/_SUCCESS"):
+        if lake.has("gold", name, state):
             return spark.read.parquet(lake.path("gold", name))
-        return lake.write(build(), "gold", name)
+        return lake.write(build(), "gold", name, tag=state)
 
     return StarModel.from_folder(spark, landed_dir, materialize=materialize)
 

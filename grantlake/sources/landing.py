@@ -70,12 +70,24 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace the table and return it read back (which also cuts lineage)."""
+    def write(self, df: DataFrame, layer: str, name: str, tag: str | None = None) -> DataFrame:
+        """Replace the table and return it read back (which also cuts lineage).
+
+        With ``tag``, an empty ``_BUILT_<tag>`` marker is left in the table
+        folder after the write commits (readers ignore '_' files).
+        """
         path = self.path(layer, name)
         df.write.mode("overwrite").parquet(path)
+        if tag:
+            touch(self.spark, f"{path}/_BUILT_{tag}")
         return self.spark.read.parquet(path)
 
+    def has(self, layer: str, name: str, tag: str) -> bool:
+        """Whether the stored table was written for ``tag`` and its write committed."""
+        path = self.path(layer, name)
+        return path_exists(self.spark, f"{path}/_BUILT_{tag}") and \
+            path_exists(self.spark, f"{path}/_SUCCESS")
+
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The stored table, or None when it was never written."""
         try:
@@ -92,6 +104,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (any Hadoop-supported file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True).close()
+
+
 def landing_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the landed files' paths, sizes and modification times.
 
