@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import WHITESPACE_CLASS, tokens, utrim
-from grantlake.operators.bm25 import bm25_scores, document_terms, query_terms
+from grantlake.operators.bm25 import bm25_scores, doc_lengths, query_terms, term_postings
 from grantlake.operators.knn import knn
 from grantlake.plans.catalogue import project_country_pairs, sorted_countries
 from grantlake.plans.gold import StarModel, cached_model
@@ -102,6 +102,64 @@ def filtered_vector_hits(docs: DataFrame, queries: DataFrame) -> DataFrame:
         "query_id", "rank", *HIT_FIELDS, similarity(F.col("distance")).alias("similarity"))
 
 
+def search_text() -> Column:
+    """The keyword-searchable text of a document: title, a space, abstract."""
+    return F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("abstract", F.lit("")))
+
+
+class SearchIndex:
+    """Structures derived from one version of the search table.
+
+    Postings and document lengths (for BM25) and vector cells (for
+    approximate k-NN) are built once per version.  With a ``lake`` and a
+    ``tag`` identifying the version, they are written below
+    ``<lake>/search_index`` with the tag as marker and reused while the tag
+    matches; without a lake they are derived on the fly.
+    """
+
+    def __init__(self, docs: DataFrame, lake=None, tag: str | None = None):
+        self.docs = docs
+        self.lake = lake
+        self.tag = tag
+        self._built: dict[str, DataFrame] = {}
+
+    def _table(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            if self.lake is None or self.tag is None:
+                self._built[name] = build()
+            elif self.lake.has("search_index", name, self.tag):
+                self._built[name] = self.lake.spark.read.parquet(self.lake.path("search_index", name))
+            else:
+                self._built[name] = self.lake.write(build(), "search_index", name, tag=self.tag)
+        return self._built[name]
+
+    def postings(self) -> DataFrame:
+        return self._table("postings", lambda: term_postings(self.docs, search_text()))
+
+    def lengths(self) -> DataFrame:
+        return self._table("lengths", lambda: doc_lengths(self.docs, search_text()))
+
+    def centres(self) -> DataFrame:
+        """(cell, centre): k-means centres of the valid document vectors (cosine)."""
+        from grantlake.operators.cells import centre_table, centres, fit_cells
+        valid = valid_documents(self.docs).select("id", "embedding")
+        return self._table("centres", lambda: centre_table(
+            self.docs.sparkSession, centres(fit_cells(valid))))
+
+    def centre_matrix(self):
+        from grantlake.operators.cells import centre_matrix
+        return centre_matrix(self.centres())
+
+    def cells(self) -> DataFrame:
+        """Valid documents with their vector cell: (id, project_id, embedding, cell, centre_similarity)."""
+        from grantlake.operators.cells import assign_cells
+
+        def build():
+            valid = valid_documents(self.docs).select("id", "project_id", "embedding")
+            return assign_cells(valid, self.centre_matrix())
+        return self._table("cells", build)
+
+
 def _passes_filter() -> Column:
     country = F.col("q_country").isNull() | (F.col("country") == F.col("q_country"))
     low = F.col("year_min").isNull() | (F.col("year") >= F.col("year_min"))
@@ -109,10 +167,10 @@ def _passes_filter() -> Column:
     return country & F.coalesce(low, F.lit(False)) & F.coalesce(high, F.lit(False))
 
 
-def keyword_hits(docs: DataFrame, queries: DataFrame) -> DataFrame:
+def keyword_hits(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """BM25 top k per request over title and abstract, after the request's filters."""
-    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("abstract", F.lit("")))
-    scores = bm25_scores(document_terms(docs, text), query_terms(queries, F.col("q")))
+    index = index or SearchIndex(docs)
+    scores = bm25_scores(index.postings(), index.lengths(), query_terms(queries, F.col("q")))
     facets = docs.select("id", "project_id", "country", "year")
     asks = queries.select("query_id", "k", F.col("country").alias("q_country"),
                           "year_min", "year_max")
@@ -125,16 +183,16 @@ def keyword_hits(docs: DataFrame, queries: DataFrame) -> DataFrame:
                     "score"))
 
 
-def keyword_search(docs: DataFrame, queries: DataFrame) -> DataFrame:
+def keyword_search(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Keyword search for requests valid apart from the query vector."""
-    return keyword_hits(docs, valid_queries(queries, check_vector=False))
+    return keyword_hits(docs, valid_queries(queries, check_vector=False), index)
 
 
-def hybrid(docs: DataFrame, queries: DataFrame) -> DataFrame:
+def hybrid(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Reciprocal rank fusion of the filtered vector and keyword lists, top k per request."""
     asks = valid_queries(queries)
     vec = filtered_vector_hits(docs, asks).select("query_id", "id", "rank", "similarity")
-    kw = keyword_hits(docs, asks.where(~F.col("vector_only"))).select(
+    kw = keyword_hits(docs, asks.where(~F.col("vector_only")), index).select(
         "query_id", "id", "rank", F.lit(None).cast("double").alias("similarity"))
     rrf = F.lit(1.0) / (F.lit(RRF_OFFSET) + F.col("rank"))
     fused = (vec.unionByName(kw).groupBy("query_id", "id")
@@ -206,6 +264,15 @@ def _tables(spark: SparkSession, landed_dir: str):
     return landing.indexed_docs, landing.search_queries
 
 
+def landed_index(spark: SparkSession, landed_dir: str) -> SearchIndex:
+    """The search index of the landed search table, kept in the lake per table version."""
+    from grantlake.session import lake_dir_for
+    from grantlake.sources.landing import Lake, landing_fingerprint
+    lake = Lake(spark, lake_dir_for(spark, landed_dir))
+    tag = landing_fingerprint(spark, landed_dir, ["indexed_docs"])
+    return SearchIndex(Landing(spark, landed_dir).indexed_docs, lake, tag)
+
+
 def validate_search_queries(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Validation verdict for every search request."""
     return validate(_tables(spark, landed_dir)[1])
@@ -239,52 +306,57 @@ def filtered_vector_search(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def keyword_search_bm25(spark: SparkSession, landed_dir: str) -> DataFrame:
     """BM25 keyword search, filtered, top k per request."""
-    return keyword_search(*_tables(spark, landed_dir))
+    return keyword_search(*_tables(spark, landed_dir), landed_index(spark, landed_dir))
 
 
 def hybrid_search(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Default search: fused keyword and vector rankings with hit fields."""
-    return hybrid(*_tables(spark, landed_dir))
+    return hybrid(*_tables(spark, landed_dir), landed_index(spark, landed_dir))
 
 
 def search_highlights(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Hybrid hits with highlighted snippets of matching fields."""
     docs, queries = _tables(spark, landed_dir)
-    hits = hybrid(docs, queries).select("query_id", "rank", "id", "title", "abstract")
+    hits = hybrid(docs, queries, landed_index(spark, landed_dir)).select(
+        "query_id", "rank", "id", "title", "abstract")
     return highlight(hits, queries).select("query_id", "rank", "id", "highlights")
 
 
 def search_hits_with_catalogue(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Hybrid hits with the projects' programmes and participant countries."""
     docs, queries = _tables(spark, landed_dir)
-    return with_catalogue(hybrid(docs, queries), cached_model(spark, landed_dir))
+    return with_catalogue(hybrid(docs, queries, landed_index(spark, landed_dir)),
+                          cached_model(spark, landed_dir))
 
 
-def approximate_search(docs: DataFrame, queries: DataFrame, **kwargs) -> DataFrame:
+def approximate_search(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None,
+                       **kwargs) -> DataFrame:
     """Cosine k nearest documents scored within probed vector cells (see operators.cells)."""
-    from grantlake.operators.cells import approximate_knn
-    hits = approximate_knn(valid_documents(docs), valid_queries(queries), **kwargs)
-    return hits.join(docs.select("id", "project_id"), "id").select(
+    from grantlake.operators.cells import approximate_knn as cell_knn
+    index = index or SearchIndex(docs)
+    celled = index.cells()
+    hits = cell_knn(celled.select("id", "embedding", "cell"), index.centre_matrix(),
+                    valid_queries(queries), **kwargs)
+    return hits.join(celled.select("id", "project_id"), "id").select(
         "query_id", "rank", "id", "project_id", "distance",
         similarity(F.col("distance")).alias("similarity"))
 
 
-def vector_cell_assignments(docs: DataFrame, **kwargs) -> DataFrame:
+def vector_cell_assignments(docs: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Valid documents with their vector cell and similarity to the cell centre."""
-    from grantlake.operators.cells import assign_cells, fit_cells
-    valid = valid_documents(docs).select("id", "project_id", "embedding")
-    celled = assign_cells(valid, fit_cells(valid, **kwargs))
-    return celled.select("id", "project_id", "cell", "centre_similarity")
+    index = index or SearchIndex(docs)
+    return index.cells().select("id", "project_id", "cell", "centre_similarity")
 
 
 def approximate_knn(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Approximate cosine k nearest documents per request (cell-pruned)."""
-    return approximate_search(*_tables(spark, landed_dir))
+    return approximate_search(*_tables(spark, landed_dir), landed_index(spark, landed_dir))
 
 
 def vector_cells(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Cell assignments of the search vectors."""
-    return vector_cell_assignments(_tables(spark, landed_dir)[0])
+    """Cell assignments of the search vectors (built once per search-table version)."""
+    docs = _tables(spark, landed_dir)[0]
+    return vector_cell_assignments(docs, landed_index(spark, landed_dir))
 
 
 def facet_counts(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.plans.search import hybrid
+from grantlake.plans.search import SearchIndex, hybrid, landed_index
 from grantlake.streaming.sink import read_batches, write_batch
 
 QUERY_SCHEMA = ("query_id bigint, q string, k int, vector_only boolean, country string, "
@@ -20,10 +20,16 @@ RESULT_SCHEMA = ("query_id bigint, rank int, id string, project_id bigint, title
 
 
 def answer_stream(spark: SparkSession, requests: DataFrame, docs: DataFrame, out_dir: str,
-                  trigger: dict | None = None):
-    """Start answering a streaming DataFrame of requests; returns the streaming query."""
+                  trigger: dict | None = None, index: SearchIndex | None = None):
+    """Start answering a streaming DataFrame of requests; returns the streaming query.
+
+    The search index (postings, lengths) is built once and shared by all
+    micro-batches.
+    """
+    index = index or SearchIndex(docs)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hybrid(docs, batch), f"{out_dir}/results", batch_id)
+        write_batch(hybrid(docs, batch, index), f"{out_dir}/results", batch_id)
 
     return (requests.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -52,6 +58,6 @@ def stream_search_queries(spark: SparkSession, landed_dir: str,
     out_dir = f"{lake_dir_for(spark, landed_dir, lake_dir)}/streams/search"
     docs = Landing(spark, landed_dir).indexed_docs
     query = answer_stream(spark, request_stream(spark, landed_dir, "search_queries.parquet"),
-                          docs, out_dir)
+                          docs, out_dir, index=landed_index(spark, landed_dir))
     query.awaitTermination()
     return answers(spark, out_dir)
