@@ -113,6 +113,48 @@ def project_countries(model: StarModel) -> DataFrame:
                     F.coalesce("n_participants", F.lit(0)).cast("bigint").alias("n_participants")))
 
 
+def funding_by_activity_type(model: StarModel) -> DataFrame:
+    """EU contribution, participations and organisations per activity type and project year.
+
+    Reads the Silver participation relation (which keeps the activity type)
+    with the project's year; orphan projects have a null year.
+    """
+    rel = model.silver.organizations_project.where(
+        F.col("projectID").isNotNull() & (F.col("projectID") != ""))
+    years = model.dim_project.select("projectID", "year")
+    org = F.when(F.col("organisationID") != "", F.col("organisationID"))
+    return (rel.join(years, "projectID", "left")
+            .groupBy("activityType", "year")
+            .agg(F.sum("ecContribution").alias("ec_total"),
+                 F.count(F.lit(1)).alias("participations"),
+                 F.countDistinct(org).alias("organisations")))
+
+
+def programme_topic_overlap(model: StarModel) -> DataFrame:
+    """Projects shared by each programme code and topic code.
+
+    Pairs come from distinct (project, programme) and (project, topic) rows,
+    so a project adds at most programmes x topics of its own codes.
+    """
+    programs = (model.bridge_project_program.join(
+        model.dim_program.select("program_id", "program_code"), "program_id")
+        .select("projectID", "program_code").distinct())
+    topics = (model.bridge_project_topic.join(
+        model.dim_topic.select("topic_id", "topic_code"), "topic_id")
+        .select("projectID", "topic_code").distinct())
+    return (programs.join(topics, "projectID").groupBy("program_code", "topic_code")
+            .agg(F.count(F.lit(1)).alias("projects")))
+
+
+def new_participants_by_year(model: StarModel) -> DataFrame:
+    """Organisations whose first funded participation starts in each year, per country."""
+    first = (model.fact_funding.where(F.col("year").isNotNull())
+             .groupBy("org_sk").agg(F.min("year").alias("year")))
+    orgs = model.dim_organization.select("org_sk", "country")
+    return (first.join(orgs, "org_sk").groupBy("year", "country")
+            .agg(F.count(F.lit(1)).alias("new_organisations")))
+
+
 def _job(fn):
     def job(spark: SparkSession, landed_dir: str) -> DataFrame:
         return fn(cached_model(spark, landed_dir))
@@ -129,6 +171,9 @@ collaboration_pairs_job = _job(collaboration_pairs)
 country_collaboration_job = _job(country_collaboration)
 project_duration_by_status_job = _job(project_duration_by_status)
 project_countries_job = _job(project_countries)
+funding_by_activity_type_job = _job(funding_by_activity_type)
+programme_topic_overlap_job = _job(programme_topic_overlap)
+new_participants_by_year_job = _job(new_participants_by_year)
 
 
 # ---------------------------------------------------------------------------
@@ -210,3 +255,29 @@ FROM dp p LEFT JOIN ff f ON f.projectID = p.projectID
 LEFT JOIN dorg o ON o.org_sk = f.org_sk
 GROUP BY p.projectID
 """
+
+FUNDING_BY_ACTIVITY_TYPE_SQL = f"""
+WITH {GOLD_CTES}
+SELECT r.activityType, p.year, sum(r.ecContribution) AS ec_total, count(*) AS participations,
+       count(DISTINCT CASE WHEN r.organisationID <> '' THEN r.organisationID END) AS organisations
+FROM rel r LEFT JOIN dp p ON p.projectID = r.projectID
+WHERE r.projectID <> ''
+GROUP BY r.activityType, p.year
+"""
+
+PROGRAMME_TOPIC_OVERLAP_SQL = f"""
+WITH {GOLD_CTES}
+SELECT g.program_code, t.topic_code, count(DISTINCT b.projectID) AS projects
+FROM bridge_program b JOIN dim_program g ON g.program_id = b.program_id
+JOIN bridge_topic bt ON bt.projectID = b.projectID
+JOIN dim_topic t ON t.topic_id = bt.topic_id
+GROUP BY g.program_code, t.topic_code
+"""
+
+NEW_PARTICIPANTS_BY_YEAR_SQL = f"""
+WITH {GOLD_CTES},
+first AS (SELECT org_sk, min(year) AS year FROM ff WHERE year IS NOT NULL GROUP BY org_sk)
+SELECT f.year, o.country, count(*) AS new_organisations
+FROM first f JOIN dorg o ON o.org_sk = f.org_sk
+GROUP BY f.year, o.country
+"""

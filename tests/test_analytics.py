@@ -32,6 +32,9 @@ CASES = [
     (analytics.country_collaboration, analytics.COUNTRY_COLLABORATION_SQL),
     (analytics.project_duration_by_status, analytics.PROJECT_DURATION_BY_STATUS_SQL),
     (analytics.project_countries, analytics.PROJECT_COUNTRIES_SQL),
+    (analytics.funding_by_activity_type, analytics.FUNDING_BY_ACTIVITY_TYPE_SQL),
+    (analytics.programme_topic_overlap, analytics.PROGRAMME_TOPIC_OVERLAP_SQL),
+    (analytics.new_participants_by_year, analytics.NEW_PARTICIPANTS_BY_YEAR_SQL),
     (quality.key_violations, quality.GOLD_KEY_VIOLATIONS_SQL),
     (quality.dangling_keys, quality.GOLD_DANGLING_KEYS_SQL),
     (quality.load_report, quality.GOLD_LOAD_REPORT_SQL),
