@@ -177,7 +177,7 @@ new_participants_by_year_job = _job(new_participants_by_year)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the landed tables, Gold as CTEs).
+# Equivalent SQL (DuckDB over the landed tables, Gold as CTEs).
 
 FUNDING_BY_COUNTRY_YEAR_SQL = f"""
 WITH {GOLD_CTES}

@@ -95,7 +95,7 @@ def project_catalogue_by_year(spark: SparkSession, landed_dir: str, year: int =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the star query written as join-then-group.
+# Equivalent SQL (DuckDB): the star query written as join-then-group.
 
 def catalogue_sql(country: str | None = None, year: int | None = None) -> str:
     """The catalogue as one SQL statement over the Gold CTEs."""

@@ -177,7 +177,7 @@ def refresh_plan(spark: SparkSession, landed_dir: str, snapshot_time=None,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 _STATE_SQL = """
 SELECT path, bytes, mtime, seen_at FROM (

@@ -405,7 +405,7 @@ def build_dim_organization_row_grain(spark: SparkSession, landed_dir: str) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the landed tables).  ``GOLD_CTES`` defines every
+# Equivalent SQL (DuckDB over the landed tables).  ``GOLD_CTES`` defines every
 # Gold table as a CTE; each ``*_SQL`` constant selects one of them.
 
 def _sql_code_dimension(name: str, table: str, code: str, label: str, id_col: str,

@@ -143,7 +143,7 @@ def organisation_name_variants(spark: SparkSession, landed_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 GOLD_KEY_VIOLATIONS_SQL = f"""
 WITH {GOLD_CTES}

@@ -365,7 +365,7 @@ def facet_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Exact search is written as a cross product of
+# Equivalent SQL (DuckDB).  Exact search is written as a cross product of
 # requests and documents, which is fine for checking small tables.
 
 def _sql_query_error(check_vector: bool = True) -> str:

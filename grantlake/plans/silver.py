@@ -228,7 +228,7 @@ def land_web_items(spark: SparkSession, landed_dir: str, lake_dir: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, landed tables as views under their names).  The
+# Equivalent SQL (DuckDB, landed tables as views under their names).  The
 # fragments are CTE bodies; the tests compare each cleaner with them.
 
 def sql_trim(expr: str) -> str:

@@ -95,7 +95,7 @@ def reject_report(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, RE2 regular expressions).
+# Equivalent SQL (DuckDB, RE2 regular expressions).
 
 _FIELDS_SQL = (
     "list_transform("

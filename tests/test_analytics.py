@@ -1,4 +1,4 @@
-"""Reporting and quality queries against their reference SQL (sf0.01)."""
+"""Reporting and quality queries against their equivalent SQL (sf0.01)."""
 
 from __future__ import annotations
 

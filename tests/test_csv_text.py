@@ -1,4 +1,4 @@
-"""CSV line parsing: hand-made dirty lines and reference SQL on sf0.01."""
+"""CSV line parsing: hand-made dirty lines and equivalent SQL on sf0.01."""
 
 from __future__ import annotations
 

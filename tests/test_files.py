@@ -1,4 +1,4 @@
-"""Landing-folder queries against reference SQL and hand-made observations."""
+"""Landing-folder queries against equivalent SQL and hand-made observations."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Silver and Gold tables against their reference SQL, on the sf0.01 tables."""
+"""Silver and Gold tables against their equivalent SQL, on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Search queries against reference SQL (sf0.01) and hand-made cases."""
+"""Search queries against equivalent SQL (sf0.01) and hand-made cases."""
 
 from __future__ import annotations
 
