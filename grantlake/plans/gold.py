@@ -368,7 +368,7 @@ def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = No
 
     def materialize(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if lake.has("gold", name, state):
-            return spark.read.parquet(lake.path("gold", name))
+            return lake.read("gold", name)
         return lake.write(build(), "gold", name, tag=state)
 
     return StarModel.from_folder(spark, landed_dir, materialize=materialize)

@@ -128,7 +128,7 @@ class SearchIndex:
             if self.lake is None or self.tag is None:
                 self._built[name] = build()
             elif self.lake.has("search_index", name, self.tag):
-                self._built[name] = self.lake.spark.read.parquet(self.lake.path("search_index", name))
+                self._built[name] = self.lake.read("search_index", name)
             else:
                 self._built[name] = self.lake.write(build(), "search_index", name, tag=self.tag)
         return self._built[name]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Landed table name -> landing CSV dataset (base file name without extension).
@@ -61,41 +60,53 @@ class Landing:
 
 
 class Lake:
-    """Silver and Gold tables below one root: ``<root>/<layer>/<name>``."""
+    """Silver, Gold and state tables below one root, as immutable versions.
+
+    A table ``<root>/<layer>/<name>`` holds one folder per written version
+    and an empty marker per committed version in ``_versions``; the newest
+    committed version is the table.  Writing never deletes or overwrites:
+    a failed write leaves the previous version in place, and readers never
+    see a half-written table.  Old versions stay until an operator removes
+    them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, layer: str, name: str) -> str:
+    def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def current(self, layer: str, name: str) -> str | None:
+        """Folder of the newest committed version, or None when never written."""
+        versions = list_names(self.spark, f"{self.table_dir(layer, name)}/_versions")
+        return f"{self.table_dir(layer, name)}/{max(versions)}" if versions else None
+
     def write(self, df: DataFrame, layer: str, name: str, tag: str | None = None) -> DataFrame:
-        """Replace the table and return it read back (which also cuts lineage).
+        """Write a new version and make it current; returns it read back (cutting lineage).
 
-        With ``tag``, an empty ``_BUILT_<tag>`` marker is left in the table
-        folder after the write commits (readers ignore '_' files).
+        With ``tag``, an empty ``_BUILT_<tag>`` marker records what the
+        version was built from (readers ignore '_' files).
         """
-        path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        import time
+        import uuid
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.table_dir(layer, name)}/{version}"
+        df.write.mode("errorifexists").parquet(target)
         if tag:
-            touch(self.spark, f"{path}/_BUILT_{tag}")
-        return self.spark.read.parquet(path)
-
-    def has(self, layer: str, name: str, tag: str) -> bool:
-        """Whether the stored table was written for ``tag`` and its write committed."""
-        path = self.path(layer, name)
-        return path_exists(self.spark, f"{path}/_BUILT_{tag}") and \
-            path_exists(self.spark, f"{path}/_SUCCESS")
+            touch(self.spark, f"{target}/_BUILT_{tag}")
+        touch(self.spark, f"{self.table_dir(layer, name)}/_versions/{version}")
+        return self.spark.read.parquet(target)
 
     def read(self, layer: str, name: str) -> DataFrame | None:
-        """The stored table, or None when it was never written."""
-        try:
-            return self.spark.read.parquet(self.path(layer, name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        """The current version, or None when the table was never written."""
+        location = self.current(layer, name)
+        return self.spark.read.parquet(location) if location else None
+
+    def has(self, layer: str, name: str, tag: str) -> bool:
+        """Whether the current version was built for ``tag``."""
+        location = self.current(layer, name)
+        return location is not None and path_exists(self.spark, f"{location}/_BUILT_{tag}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,6 +115,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder ([] when it does not exist)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (any Hadoop-supported file system)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

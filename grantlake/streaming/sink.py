@@ -1,29 +1,50 @@
-"""Replay-safe micro-batch output: one partition per batch id.
+"""Replay-safe micro-batch output without overwriting anything.
 
-Each micro-batch writes its rows under ``batch=<id>`` with dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
-output instead of duplicating it.  Readers union all batches.
+Each micro-batch writes its rows to ``batch=<id>/attempt=<uuid>`` and then
+leaves a ``_COMMITTED_<uuid>`` marker in the batch folder.  A batch that
+already has a committed attempt is not written again (a replayed batch
+carries the same input, so its output is the same); an attempt that failed
+before its marker is ignored by readers.  Readers take the committed attempt
+of every batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.sources.landing import list_names, touch
+
+
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """batch id -> committed attempt, from the markers (one small entry per batch)."""
+    out = {}
+    for entry in list_names(spark, path):
+        if not entry.startswith("batch="):
+            continue
+        markers = [n for n in list_names(spark, f"{path}/{entry}") if n.startswith("_COMMITTED_")]
+        if markers:
+            out[int(entry.split("=", 1)[1])] = min(markers)[len("_COMMITTED_"):]
+    return out
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+    spark = df.sparkSession
+    if int(batch_id) in _committed(spark, path):
+        return
+    attempt = uuid.uuid4().hex
+    batch_dir = f"{path}/batch={int(batch_id)}"
+    df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={attempt}")
+    touch(spark, f"{batch_dir}/_COMMITTED_{attempt}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows written so far (only batches before ``before`` when given)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema + ", batch int")
-        raise
-    return df if before is None else df.where(F.col("batch") < F.lit(int(before)))
+    """All committed rows with their ``batch`` (only batches before ``before`` when given)."""
+    committed = {b: a for b, a in _committed(spark, path).items() if before is None or b < before}
+    if not committed:
+        return spark.createDataFrame([], schema + ", batch int")
+    folders = [f"{path}/batch={b}/attempt={a}" for b, a in sorted(committed.items())]
+    df = spark.read.option("basePath", path).parquet(*folders)
+    return df.drop("attempt").withColumn("batch", F.col("batch").cast("int"))
