@@ -48,6 +48,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# On-disk layout of the lake; a new layout starts from a new root folder.
+LAKE_LAYOUT = "layout-2"
+
+
 def lake_dir_for(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> str:
     """Lake folder for data landed at ``landed_dir``.
 
@@ -60,4 +64,4 @@ def lake_dir_for(spark: SparkSession, landed_dir: str, lake_dir: str | None = No
     if configured:
         return configured.rstrip("/")
     key = hashlib.sha1(landed_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_folder(spark)}/grantlake/lake-{key}"
+    return f"{shared_folder(spark)}/grantlake/{LAKE_LAYOUT}/lake-{key}"

@@ -53,9 +53,11 @@ def stream_search_queries(spark: SparkSession, landed_dir: str,
                           lake_dir: str | None = None) -> DataFrame:
     """Answer the landed search requests as a stream; return all answers so far."""
     from grantlake.session import lake_dir_for
-    from grantlake.sources.landing import Landing
+    from grantlake.sources.landing import Landing, landing_fingerprint
 
-    out_dir = f"{lake_dir_for(spark, landed_dir, lake_dir)}/streams/search"
+    # One stream (and checkpoint) per state of its inputs: a restart resumes it.
+    state = landing_fingerprint(spark, landed_dir, ["search_queries", "indexed_docs"])
+    out_dir = f"{lake_dir_for(spark, landed_dir, lake_dir)}/streams/search-{state}"
     docs = Landing(spark, landed_dir).indexed_docs
     query = answer_stream(spark, request_stream(spark, landed_dir, "search_queries.parquet"),
                           docs, out_dir, index=landed_index(spark, landed_dir))

@@ -96,12 +96,14 @@ def watch_landing_stream(spark: SparkSession, landed_dir: str, lake_dir: str | N
     """
     from grantlake.plans.refresh import refresh_for_changes
     from grantlake.session import lake_dir_for
-    from grantlake.sources.landing import Lake, Landing
+    from grantlake.sources.landing import Lake, Landing, landing_fingerprint
 
     root = lake_dir_for(spark, landed_dir, lake_dir)
     lake = Lake(spark, root)
     landing = Landing(spark, landed_dir)
-    out_dir = f"{root}/streams/watch_landing"
+    # One stream (and checkpoint) per state of the observation log: a restart resumes it.
+    state = landing_fingerprint(spark, landed_dir, ["file_drops"])
+    out_dir = f"{root}/streams/watch_landing-{state}"
 
     def on_changes(versions: DataFrame, batch_id: int) -> None:
         refresh_for_changes(spark, landing, lake, versions.select("path").distinct())
