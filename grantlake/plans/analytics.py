@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.operators.pairs import shared_group_pairs
+from grantlake.operators.skew import split_join
 from grantlake.plans.catalogue import project_country_pairs, sorted_countries
 from grantlake.plans.gold import GOLD_CTES, StarModel, cached_model
 
@@ -22,7 +23,7 @@ TOP_ORGANIZATIONS = 100
 def funding_by_country_year(model: StarModel) -> DataFrame:
     """EU contribution, participations and projects per organisation country and year."""
     orgs = model.dim_organization.select("org_sk", "country")
-    return (model.fact_funding.join(orgs, "org_sk")
+    return (split_join(model.fact_funding, orgs, "org_sk")
             .groupBy("country", "year")
             .agg(F.sum("ecContribution").alias("ec_total"),
                  F.count(F.lit(1)).alias("participations"),

@@ -31,9 +31,10 @@ def catalogue_order() -> list:
 
 def project_country_pairs(facts: DataFrame, organizations: DataFrame) -> DataFrame:
     """Distinct (projectID, country) of participating organisations, non-null countries."""
+    from grantlake.operators.skew import split_join
     countries = organizations.select("org_sk", "country").where(F.col("country").isNotNull())
-    return facts.select("projectID", "org_sk").join(countries, "org_sk").select(
-        "projectID", "country").distinct()
+    return (split_join(facts.select("projectID", "org_sk"), countries, "org_sk")
+            .select("projectID", "country").distinct())
 
 
 def sorted_countries(pairs: DataFrame) -> DataFrame:

@@ -109,10 +109,13 @@ def fact_funding(relation: DataFrame, organizations: DataFrame, projects: DataFr
     Amounts are copied, never summed.  Unknown organisations are dropped;
     projects missing from the dimension keep a null year.
     """
+    from grantlake.operators.skew import split_join
     keys = organizations.select("organisationID", "org_sk")
     rel = relation.where(F.col(PROJECT_KEY).isNotNull() & (F.col(PROJECT_KEY) != ""))
     amounts = _present(rel, FACT_FUNDING_AMOUNTS)
-    facts = rel.join(keys, "organisationID").select(PROJECT_KEY, "org_sk", *amounts).distinct()
+    # One organisation may take part in a large share of all projects.
+    facts = (split_join(rel, keys, "organisationID")
+             .select(PROJECT_KEY, "org_sk", *amounts).distinct())
     years = projects.select(PROJECT_KEY, "year")
     return facts.join(years, PROJECT_KEY, "left").select(PROJECT_KEY, "org_sk", *amounts, "year")
 
