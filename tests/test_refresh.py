@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import duckdb
-import pytest
 from support import assert_same_rows, duck
 
 from grantlake.plans import gold, quality, refresh
