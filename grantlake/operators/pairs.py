@@ -47,6 +47,10 @@ def shared_group_pairs(memberships: DataFrame, group_col: str, member_col: str,
 
     small_counts = pairs_within(small, [g]).groupBy("_a", "_b").agg(
         F.count(F.lit(1)).alias("_small"))
+    if large.isEmpty():
+        return (small_counts.where(F.col("_small") >= min_shared)
+                .select(F.col("_a").alias(out_a), F.col("_b").alias(out_b),
+                        F.col("_small").cast("bigint").alias(out_count)))
 
     # Pairs of large groups per member, then members paired inside each such pair.
     lg1 = large.select(m, F.col(g).alias("_g1"))
