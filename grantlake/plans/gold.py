@@ -351,10 +351,14 @@ def written_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = N
                                  **kwargs)
 
 
+# Format of the stored Silver and Gold tables; a new format never reuses older tables.
+TABLE_FORMAT = "t1"
+
+
 def landing_state(spark: SparkSession, landed_dir: str) -> str:
-    """Fingerprint of the landed tables Gold is built from."""
+    """Fingerprint of the landed tables Gold is built from, with the table format."""
     from grantlake.sources.landing import LANDED_DATASETS, landing_fingerprint
-    return landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))
+    return f"{landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))}-{TABLE_FORMAT}"
 
 
 def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> StarModel:

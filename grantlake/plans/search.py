@@ -107,6 +107,10 @@ def search_text() -> Column:
     return F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("abstract", F.lit("")))
 
 
+# Format of the stored index tables; a new format never reuses older tables.
+INDEX_FORMAT = "i2"
+
+
 class SearchIndex:
     """Structures derived from one version of the search table.
 
@@ -120,7 +124,7 @@ class SearchIndex:
     def __init__(self, docs: DataFrame, lake=None, tag: str | None = None):
         self.docs = docs
         self.lake = lake
-        self.tag = tag
+        self.tag = f"{tag}-{INDEX_FORMAT}" if tag else None
         self._built: dict[str, DataFrame] = {}
 
     def _table(self, name: str, build) -> DataFrame:
@@ -137,7 +141,7 @@ class SearchIndex:
         return self._table("postings", lambda: term_postings(self.docs, search_text()))
 
     def lengths(self) -> DataFrame:
-        return self._table("lengths", lambda: doc_lengths(self.docs, search_text()))
+        return self._table("lengths", lambda: doc_lengths(self.docs, self.postings()))
 
     def centres(self) -> DataFrame:
         """(cell, centre): k-means centres of the valid document vectors (cosine)."""
