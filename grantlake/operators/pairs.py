@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.operators.skew import split_join
+
 DEFAULT_LARGE_GROUP_SIZE = 2000
 
 
@@ -36,7 +38,8 @@ def shared_group_pairs(memberships: DataFrame, group_col: str, member_col: str,
     links = (memberships.select(g, m).where(F.col(g).isNotNull() & F.col(m).isNotNull())
              .distinct())
     sizes = links.groupBy(g).agg(F.count(F.lit(1)).alias("_size"))
-    sized = links.join(sizes, g)
+    # A single group may hold a large share of all memberships.
+    sized = split_join(links, sizes, g)
     small = sized.where(F.col("_size") <= large_group_size).select(g, m)
     large = sized.where(F.col("_size") > large_group_size).select(g, m)
 
