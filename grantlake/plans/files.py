@@ -133,9 +133,23 @@ def _drops(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def check_times(drops: DataFrame, snapshot_time=None, check_time=None):
-    last = drops.agg(F.max("seen_at")).first()[0]
-    check = check_time or last
-    snap = snapshot_time or (check - DEFAULT_SNAPSHOT_AGE)
+    """(snapshot, check) times; defaults: the last observation, and 30 days before the check.
+
+    Defaults are computed as instants (epoch microseconds), independent of time zones.
+    """
+    if check_time is None:
+        last = drops.agg(F.unix_micros(F.max("seen_at"))).first()[0]
+        check = F.timestamp_micros(F.lit(last))
+    else:
+        check = _ts(check_time)
+    if snapshot_time is None:
+        if check_time is None:
+            age = int(DEFAULT_SNAPSHOT_AGE.total_seconds() * 1_000_000)
+            snap = F.timestamp_micros(F.lit(last - age))
+        else:
+            snap = _ts(check_time) - F.expr(f"INTERVAL {DEFAULT_SNAPSHOT_AGE.days} DAYS")
+    else:
+        snap = _ts(snapshot_time)
     return snap, check
 
 
