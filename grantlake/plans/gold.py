@@ -117,7 +117,9 @@ def fact_funding(relation: DataFrame, organizations: DataFrame, projects: DataFr
     facts = (split_join(rel, keys, "organisationID")
              .select(PROJECT_KEY, "org_sk", *amounts).distinct())
     years = projects.select(PROJECT_KEY, "year")
-    return facts.join(years, PROJECT_KEY, "left").select(PROJECT_KEY, "org_sk", *amounts, "year")
+    # One project may also hold a large share of the participations.
+    return (split_join(facts, years, PROJECT_KEY, "left")
+            .select(PROJECT_KEY, "org_sk", *amounts, "year"))
 
 
 def dim_time(projects: DataFrame) -> DataFrame:
