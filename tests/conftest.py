@@ -17,12 +17,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("local[4]", "grantlake-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="grantlake-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+    return create_session("local[4]", "grantlake-tests", shuffle_partitions=4,
+                          extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="grantlake-ckpt-")})
 
 
 @pytest.fixture(scope="session")
