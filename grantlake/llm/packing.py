@@ -85,8 +85,10 @@ class WordTokenizer:
         return [data[i:j] for i, j in zip(bounds, bounds[1:])]
 
 
-# Kept for the later tasks of a Python worker, with the words it has learnt.
-_worker_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps the words it has learnt for later tasks."""
+    return WordTokenizer(definition)
 
 
 def piece_lengths(tokens: int, max_length: int) -> list[int]:
@@ -113,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_definition: str, max_length: int =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _worker_tokenizer(tokenizer_definition)
+        tokenizer = worker_tokenizer(tokenizer_definition)
         for batch in (x.slice(i, j - i) for x in batches for i, j in slices(x["text"])):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
