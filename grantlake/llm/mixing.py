@@ -104,9 +104,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     quotas = apportion(targets, [], "_source", "target", "_blocks", "_seats").drop("source", "_blocks")
     quotas = apportion(cells.drop("source").join(quotas, "_source"), ["_source"], "_shard", "_length", "_seats", "_quota")
     take = F.least(F.col("_quota") * block_words, F.col("_length") * max_repeats)
-    start = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), F.ceil(F.col("_length") / block_words)) * block_words
+    blocks = F.greatest(F.ceil(F.col("_length") / block_words), F.lit(1))
+    start = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), blocks) * block_words
     quotas = quotas.select("_source", "_shard", "source_size", "target", "_length", take.alias("_take"),
-                           F.coalesce(start, F.lit(0)).alias("_start"))
+                           start.alias("_start"))
 
     line = Window.partitionBy("_source", "_shard").orderBy("_order", "doc_id")
     laid = placed.withColumn(

@@ -58,9 +58,8 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & ~before)
     if not len(starts):
         return np.empty(0, _U), np.zeros(len(bounds), np.int64)
-    at = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else \
-        np.arange(len(data)) - np.concatenate([np.zeros(starts[0], np.int64),
-                                               np.repeat(starts, np.diff(np.append(starts, len(data))))])
+    at = np.arange(len(data))
+    at[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
     weights = _IN_WORD[at & (_WORD_POWERS - 1)]
     far = at >= _WORD_POWERS
     if far.any():
@@ -72,7 +71,7 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 def _shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Per text, the hashes of its shingles in order, repeats included."""
     sums = np.zeros(len(words), _U)
-    for k, power in enumerate(_powers(0xD6E8FEB86659FD93, width)):
+    for k, power in enumerate(_powers(0xD6E8FEB86659FD93, width)[: len(words)]):
         sums[: len(words) - k] += words[k:] * power
     hashes = mix(sums)
     for start, end in zip(first[:-1], first[1:]):
