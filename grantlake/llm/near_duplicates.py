@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from grantlake.llm.components import components
 from grantlake.llm.shingles import WIDTH, mix, text_shingles
-from grantlake.llm.staging import saved
+from grantlake.llm.staging import saved, setting
 
 BANDS, BAND_HASHES = 40, 5
 
+_FILTER_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 _PART = 512  # documents of a block that are multiplied with as many others
 _ROWS, _COLUMNS = 256, 4096  # of one dense piece of the matrix
 
@@ -180,10 +181,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> D
     blocks = saved(components(bands.join(least, "band").select(F.col("node").alias("a"), "b")), "blocks")
 
     parts = blocks.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _PART).cast("int").alias("parts"))
-    members = blocks.join(parts, "component").select(
-        F.col("component").alias("block"), F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "parts", "node")
-    texts = docs.join(members, F.col("doc_id") == F.col("node")).select("block", "part", "parts", "node", "text")
-    joined = components(_products(texts, width, percent)).select("node", F.col("component").alias("component_id"))
+    members = saved(blocks.join(parts, "component").select(
+        F.col("component").alias("block"), F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "parts", "node"),
+        "members")
+    texts = docs.join(members.filter("parts > 0"), F.col("doc_id") == F.col("node")).select(
+        "block", "part", "parts", "node", "text")
+    # Few texts are in a block: a Bloom filter of their ids keeps the others out of the shuffle.
+    with setting(docs.sparkSession, _FILTER_FROM, "0"):
+        links = saved(_products(texts, width, percent), "products")
+    joined = components(links).select("node", F.col("component").alias("component_id"))
 
     named = classes.join(joined, "node", "left").select("digest", F.coalesce("component_id", "node").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
