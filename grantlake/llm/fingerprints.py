@@ -57,28 +57,28 @@ class WeightedSampler:
         """16 bits of each winning (term, t)."""
         terms, counts = np.unique(shingles, return_counts=True)
         if not len(terms):
-            return np.full(len(self._factors), _EMPTY, np.int32)
+            return np.full(len(self._factors), _EMPTY, np.int16)
         least, term, step = self._draw(terms[:_TERMS], counts[:_TERMS])
         for k in range(_TERMS, len(terms), _TERMS):
             other = self._draw(terms[k : k + _TERMS], counts[k : k + _TERMS])
             wins = other[0] < least
             least, term, step = (np.where(wins, new, old) for new, old in zip(other, (least, term, step)))
-        return (mix(term + step.astype(np.uint64)) >> np.uint64(48)).astype(np.int32)
+        return (mix(term + step.astype(np.uint64)) >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
 
 def signature(text: Column, samples: int = SAMPLES, width: int = WIDTH) -> Column:
-    """Array of ``samples`` integers below 65,536 that stands for the whole text.
+    """Array of ``samples`` 16-bit integers that stands for the whole text.
 
     Equal texts have equal signatures. Null and texts without words have one
     signature in common; a text of fewer than ``width`` words is a single term.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<short>")
     def sign(texts: pa.Array) -> pa.Array:
         sampler = WeightedSampler(samples)
         rows = [sampler.signature(x) for x in text_shingles(texts, width)]
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * samples
-        return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.empty(0, np.int32))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.empty(0, np.int16))
 
     return sign(text)
 
@@ -90,4 +90,4 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(signature: Column) -> Column:
     """A signature as a string, four hexadecimal digits a sample."""
-    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 4, "0"))), "")
+    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x.cast("int").bitwiseAND(65535)), 4, "0"))), "")
