@@ -53,8 +53,13 @@ def state_at(drops: DataFrame, as_of=None) -> DataFrame:
 
 def utc_iso(c: str) -> F.Column:
     """Timestamp as 'YYYY-MM-DDTHH:MM:SS.ffffff+00:00' whatever the session time zone."""
-    wall = F.to_utc_timestamp(F.col(c), F.current_timezone())
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    # A timestamp without zone, counted from the epoch: clock changes cannot shift it.
+    micros = F.unix_micros(F.col(c))
+    since_epoch = F.make_dt_interval(secs=micros.cast("decimal(18,0)") / 1_000_000)
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).cast("string")
+    fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction,
+                    F.lit("+00:00"))
 
 
 def inventory(drops: DataFrame, as_of=None) -> DataFrame:
@@ -76,9 +81,13 @@ def admission(files: DataFrame) -> DataFrame:
 
 def changes(drops: DataFrame, snapshot_time, check_time, force: bool = False) -> DataFrame:
     """Watched files whose modification time moved past the snapshot's (or all, with force)."""
-    watched = drops.where(is_top_level_csv("path"))
-    now = state_at(watched, check_time).select("path", F.col("mtime").alias("curr_mtime"))
-    before = state_at(watched, snapshot_time).select("path", F.col("mtime").alias("prev_mtime"))
+    return changes_since(snapshot(drops, snapshot_time), drops, check_time, force)
+
+
+def changes_since(stored: DataFrame, drops: DataFrame, check_time=None, force: bool = False) -> DataFrame:
+    """Watched files that are newer at ``check_time`` than in a stored snapshot, or not in it (or all, with force)."""
+    now = snapshot(drops, check_time).withColumnRenamed("mtime", "curr_mtime")
+    before = stored.select("path", F.col("mtime").alias("prev_mtime"))
     out = now.join(before, "path", "left").select("path", "prev_mtime", "curr_mtime")
     if force:
         return out
@@ -136,9 +145,10 @@ def check_times(drops: DataFrame, snapshot_time=None, check_time=None):
     """(snapshot, check) times; defaults: the last observation, and 30 days before the check.
 
     Defaults are computed as instants (epoch microseconds), independent of time zones.
+    An empty log has no changes whatever the times; the epoch stands in.
     """
     if check_time is None:
-        last = drops.agg(F.unix_micros(F.max("seen_at"))).first()[0]
+        last = drops.agg(F.unix_micros(F.max("seen_at"))).first()[0] or 0
         check = F.timestamp_micros(F.lit(last))
     else:
         check = _ts(check_time)
@@ -154,8 +164,8 @@ def check_times(drops: DataFrame, snapshot_time=None, check_time=None):
 
 
 def landing_inventory(spark: SparkSession, landed_dir: str, as_of=None) -> DataFrame:
-    """Files in the landing folder at ``as_of`` (default: the last observation)."""
-    return inventory(_drops(spark, landed_dir), as_of)
+    """Files in the landing folder at ``as_of`` (default: the last observation), sorted by path."""
+    return inventory(_drops(spark, landed_dir), as_of).orderBy("path")
 
 
 def file_admission(spark: SparkSession, landed_dir: str, as_of=None) -> DataFrame:

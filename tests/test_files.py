@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from support import assert_same_rows, duck
 
+from pyspark.sql import functions as F
+
 from grantlake.plans import files
 from grantlake.sources.landing import Landing
 
@@ -72,3 +74,13 @@ def test_refresh_plan_maps_known_and_unknown_files(spark):
     assert ("euroSciVoc.csv", "euroSciVoc", True, "") in got
     assert ("other.csv", "other", False, "") in got
     assert len([g for g in got if g[0] == "PROJECT.csv"]) == 7
+
+
+def test_utc_text_ignores_clock_changes(spark):
+    rows = spark.createDataFrame([(1772937000123456,)], "micros long").select(F.timestamp_micros("micros").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows.select(files.utc_iso("t")).first()[0] == "2026-03-08T02:30:00.123456+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

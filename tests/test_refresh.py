@@ -71,3 +71,29 @@ def test_silver_refresh_skips_empty_sources(spark, sf_dir):
     assert rows["webItem"] == (0, "SKIPPED")
     assert rows["project"][1] == "OK" and len(rows) == 8
     assert Lake(spark, lake_dir).read("silver", "webItem") is None
+
+
+def test_selective_refresh_starts_from_the_stored_snapshot(spark, sf_dir, lake_dir):
+    # Made-up observations: one file changed long before the last one was seen.
+    landing = _copy_landing(sf_dir, {"file_drops": "FALSE"})
+    assert refresh.selective_refresh(spark, landing, lake_dir).count() == 0
+
+    def observe(rows: str) -> None:
+        duckdb.sql(f"COPY (SELECT path, 10::BIGINT AS bytes, m::TIMESTAMPTZ AS mtime, m::TIMESTAMPTZ AS seen_at "
+                   f"FROM (VALUES {rows}) AS t(path, m)) TO '{landing}/file_drops.parquet' (FORMAT parquet)")
+
+    observe("('topics.csv', '2026-01-05'), ('misc.csv', '2026-12-01')")
+    first = {r.table_name for r in refresh.selective_refresh(spark, landing, lake_dir).collect()}
+    assert first == {"dim_topic", "bridge_project_topic"}
+    assert refresh.selective_refresh(spark, landing, lake_dir).count() == 0
+
+
+def test_gold_stays_when_a_source_becomes_empty(spark, sf_dir, lake_dir):
+    full = _copy_landing(sf_dir, {})
+    refresh.silver_refresh(spark, full, lake_dir)
+    refresh.gold_refresh(spark, full, lake_dir)
+    before = Lake(spark, lake_dir).read("gold", "dim_policy_priority").count()
+    emptied = _copy_landing(sf_dir, {"priority_links": "FALSE"})
+    refresh.silver_refresh(spark, emptied, lake_dir)
+    refresh.gold_refresh(spark, emptied, lake_dir)
+    assert Lake(spark, lake_dir).read("gold", "dim_policy_priority").count() == before > 0
