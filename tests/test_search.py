@@ -52,13 +52,28 @@ def test_hits_with_catalogue_match_sql(spark, sf_dir, tables, con):
     assert_same_rows(got, con, search.SEARCH_HITS_WITH_CATALOGUE_SQL)
 
 
-def test_knn_chunks_give_the_same_answer(tables):
-    from grantlake.operators.knn import knn
+def test_knn_blocks_give_the_same_answer(tables, monkeypatch):
+    from grantlake.operators import knn
     docs, queries = tables
     vd, vq = search.valid_documents(docs), search.valid_queries(queries)
     def rows(df):
-        return sorted((r.query_id, r.rank, r.id, round(r.distance, 12)) for r in df.collect())
-    assert rows(knn(vd, vq)) == rows(knn(vd, vq, max_broadcast_bytes=20_000))
+        return sorted((r.query_id, r.rank, r.id, r.distance) for r in df.collect())
+    whole = rows(knn.knn(vd, vq))
+    monkeypatch.setattr(knn, "BLOCK_DOCS", 100)
+    monkeypatch.setattr(knn, "BLOCK_QUERIES", 7)
+    assert rows(knn.knn(vd, vq)) == whole
+
+
+def test_equal_vectors_have_no_distance_and_rank_by_id(spark, monkeypatch):
+    from grantlake.operators import knn
+    monkeypatch.setattr(knn, "BLOCK_DOCS", 2)
+    vector = [0.1 * i + 0.037 for i in range(384)]
+    near = [vector[0] + 1e-7, *vector[1:]]
+    docs = spark.createDataFrame([(x, vector) for x in "dbac"] + [("0", near)], "id string, embedding array<double>")
+    queries = spark.createDataFrame([(1, 5, vector)], "query_id long, k int, q_embedding array<double>")
+    found = knn.knn(docs, queries, metric="l2").orderBy("rank").collect()
+    assert [r.id for r in found] == ["a", "b", "c", "d", "0"]
+    assert [r.distance for r in found[:4]] == [0.0] * 4 and abs(found[4].distance - 1e-7) < 1e-12
 
 
 def test_highlights_mark_matches(spark):
