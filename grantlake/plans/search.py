@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import WHITESPACE_CLASS, tokens, utrim
-from grantlake.operators.bm25 import bm25_scores, doc_lengths, query_terms, term_postings
+from grantlake.operators.bm25 import bm25_scores, doc_frequencies, doc_lengths, query_terms, term_postings
 from grantlake.operators.knn import knn
 from grantlake.plans.catalogue import project_country_pairs, sorted_countries
 from grantlake.plans.gold import StarModel, cached_model
@@ -108,7 +108,7 @@ def search_text() -> Column:
 
 
 # Format of the stored index tables; a new format never reuses older tables.
-INDEX_FORMAT = "i2"
+INDEX_FORMAT = "i3"
 
 
 class SearchIndex:
@@ -143,6 +143,9 @@ class SearchIndex:
     def lengths(self) -> DataFrame:
         return self._table("lengths", lambda: doc_lengths(self.docs, self.postings()))
 
+    def frequencies(self) -> DataFrame:
+        return self._table("frequencies", lambda: doc_frequencies(self.postings()))
+
     def centres(self) -> DataFrame:
         """(cell, centre): k-means centres of the valid document vectors (cosine)."""
         from grantlake.operators.cells import centre_table, centres, fit_cells
@@ -174,7 +177,8 @@ def _passes_filter() -> Column:
 def keyword_hits(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """BM25 top k per request over title and abstract, after the request's filters."""
     index = index or SearchIndex(docs)
-    scores = bm25_scores(index.postings(), index.lengths(), query_terms(queries, F.col("q")))
+    scores = bm25_scores(index.postings(), index.lengths(), index.frequencies(),
+                         query_terms(queries, F.col("q")))
     facets = docs.select("id", "project_id", "country", "year")
     asks = queries.select("query_id", "k", F.col("country").alias("q_country"),
                           "year_min", "year_max")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.plans.search import SearchIndex, hybrid, landed_index
-from grantlake.streaming.sink import read_batches, write_batch
+from grantlake.streaming.sink import append_new_rows, read_batches, write_batch
 
 QUERY_SCHEMA = ("query_id bigint, q string, k int, vector_only boolean, country string, "
                 "year_min int, year_max int, q_embedding array<float>, asked_at timestamp")
@@ -38,7 +38,7 @@ def answer_stream(spark: SparkSession, requests: DataFrame, docs: DataFrame, out
 
 
 def answers(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/results", RESULT_SCHEMA).drop("batch")
+    return read_batches(spark, f"{out_dir}/results", RESULT_SCHEMA)
 
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -51,15 +51,17 @@ def request_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 def stream_search_queries(spark: SparkSession, landed_dir: str,
                           lake_dir: str | None = None) -> DataFrame:
-    """Answer the landed search requests as a stream; return all answers so far."""
+    """Answer the landed search requests as a stream; return all answers so far.
+
+    A later run only answers requests that have landed since.
+    """
     from grantlake.session import lake_dir_for
-    from grantlake.sources.landing import Landing, landing_fingerprint
-
-    # One stream (and checkpoint) per state of its inputs: a restart resumes it.
-    state = landing_fingerprint(spark, landed_dir, ["search_queries", "indexed_docs"])
-    out_dir = f"{lake_dir_for(spark, landed_dir, lake_dir)}/streams/search-{state}"
-    docs = Landing(spark, landed_dir).indexed_docs
-    query = answer_stream(spark, request_stream(spark, landed_dir, "search_queries.parquet"),
-                          docs, out_dir, index=landed_index(spark, landed_dir))
+    from grantlake.sources.landing import Landing
+
+    out_dir = f"{lake_dir_for(spark, landed_dir, lake_dir)}/streams/search"
+    landing = Landing(spark, landed_dir)
+    append_new_rows(landing.search_queries, f"{out_dir}/requests")
+    query = answer_stream(spark, request_stream(spark, f"{out_dir}/requests"), landing.indexed_docs, out_dir,
+                          index=landed_index(spark, landed_dir))
     query.awaitTermination()
     return answers(spark, out_dir)

@@ -6,12 +6,14 @@ new version once: a (path, mtime) whose mtime is above every mtime seen
 for that path earlier.  Late observations of older versions and exact
 repeats emit nothing.
 
-State is the greatest mtime per path, kept as replay-safe per-batch
-deltas (``grantlake.streaming.sink``); a restart resumes from Spark's
-checkpoint without losing or repeating versions.  With ``on_changes``,
+State is one row per path: the greatest mtime so far, and the mtime of the
+latest observation. Each batch reads the state that the batch before it wrote
+(``grantlake.streaming.sink``), so its cost does not grow with the stream's
+age; a restart resumes from Spark's checkpoint without losing or repeating
+versions.  With ``on_changes``,
 each batch's new versions are handed to a callback (for example a
 selective refresh) and the file snapshot is committed only after it
-returns.
+returns; it holds the mtime of each path's latest observation.
 """
 
 from __future__ import annotations
@@ -23,25 +25,29 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.text import is_top_level_csv
 from grantlake.operators.running import max_before
-from grantlake.streaming.sink import read_batches, write_batch
+from grantlake.streaming.sink import append_new_rows, read_batch, read_batches, write_batch
 
 DROPS_SCHEMA = "path string, bytes bigint, mtime timestamp, seen_at timestamp"
 VERSIONS_SCHEMA = "path string, mtime timestamp, first_seen timestamp"
+STATE_SCHEMA = "path string, max_mtime timestamp, seen_at timestamp, mtime timestamp"
 
 
 def new_versions(rows: DataFrame, known: DataFrame) -> DataFrame:
     """New (path, mtime) versions in ``rows`` given ``known`` = (path, max_mtime) so far."""
     watched = rows.where(is_top_level_csv("path")).select("path", "mtime", "seen_at")
     prior = max_before(watched, "path", "seen_at", "mtime", "_prior_batch")
-    with_state = prior.join(known, "path", "left").withColumn(
+    with_state = prior.join(known.select("path", "max_mtime"), "path", "left").withColumn(
         "_prior", F.greatest("_prior_batch", "max_mtime"))
     fresh = with_state.where(F.col("_prior").isNull() | (F.col("mtime") > F.col("_prior")))
     return fresh.groupBy("path", "mtime").agg(F.min("seen_at").alias("first_seen"))
 
 
-def _known(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    deltas = read_batches(spark, state_dir, "path string, max_mtime timestamp", before=batch_id)
-    return deltas.groupBy("path").agg(F.max("max_mtime").alias("max_mtime"))
+def next_state(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` after the observations ``rows``."""
+    seen = rows.where(is_top_level_csv("path")).select("path", F.col("mtime").alias("max_mtime"), "seen_at", "mtime")
+    latest = F.max(F.struct("seen_at", "mtime")).alias("latest")
+    return (known.unionByName(seen).groupBy("path").agg(F.max("max_mtime").alias("max_mtime"), latest)
+            .select("path", "max_mtime", "latest.*"))
 
 
 def watch(spark: SparkSession, source: DataFrame, out_dir: str,
@@ -53,19 +59,16 @@ def watch(spark: SparkSession, source: DataFrame, out_dir: str,
     state_dir = f"{out_dir}/state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        known = _known(batch.sparkSession, state_dir, batch_id)
-        versions = new_versions(batch, known)
-        write_batch(versions, results_dir, batch_id)
-        written = read_batches(batch.sparkSession, results_dir, VERSIONS_SCHEMA).where(
-            F.col("batch") == batch_id).drop("batch")
+        session = batch.sparkSession
+        known = read_batch(session, state_dir, STATE_SCHEMA, batch_id - 1)
+        write_batch(new_versions(batch, known), results_dir, batch_id)
+        written = read_batch(session, results_dir, VERSIONS_SCHEMA, batch_id)
         if on_changes is not None and not written.isEmpty():
             on_changes(written, batch_id)
-        delta = (batch.where(is_top_level_csv("path")).groupBy("path")
-                 .agg(F.max("mtime").alias("max_mtime")))
-        write_batch(delta, state_dir, batch_id)
+        write_batch(next_state(batch, known), state_dir, batch_id)
         if commit_snapshot is not None:
-            state = _known(batch.sparkSession, state_dir, batch_id + 1)
-            commit_snapshot(state.select("path", F.col("max_mtime").alias("mtime")), batch_id)
+            state = read_batch(session, state_dir, STATE_SCHEMA, batch_id)
+            commit_snapshot(state.select("path", "mtime"), batch_id)
 
     return (source.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -75,7 +78,7 @@ def watch(spark: SparkSession, source: DataFrame, out_dir: str,
 
 def emitted_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the watcher has emitted so far."""
-    return read_batches(spark, f"{out_dir}/versions", VERSIONS_SCHEMA).drop("batch")
+    return read_batches(spark, f"{out_dir}/versions", VERSIONS_SCHEMA)
 
 
 def observation_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -93,17 +96,17 @@ def watch_landing_stream(spark: SparkSession, landed_dir: str, lake_dir: str | N
 
     Each batch of new versions triggers a selective refresh of what those
     files feed, and the file snapshot is committed after the batch succeeds.
+    A later run only sees observations that the log has gained since.
     """
     from grantlake.plans.refresh import refresh_for_changes
     from grantlake.session import lake_dir_for
-    from grantlake.sources.landing import Lake, Landing, landing_fingerprint
+    from grantlake.sources.landing import Lake, Landing
 
     root = lake_dir_for(spark, landed_dir, lake_dir)
     lake = Lake(spark, root)
     landing = Landing(spark, landed_dir)
-    # One stream (and checkpoint) per state of the observation log: a restart resumes it.
-    state = landing_fingerprint(spark, landed_dir, ["file_drops"])
-    out_dir = f"{root}/streams/watch_landing-{state}"
+    out_dir = f"{root}/streams/watch_landing"
+    append_new_rows(landing.file_drops, f"{out_dir}/observations")
 
     def on_changes(versions: DataFrame, batch_id: int) -> None:
         refresh_for_changes(spark, landing, lake, versions.select("path").distinct())
@@ -111,7 +114,7 @@ def watch_landing_stream(spark: SparkSession, landed_dir: str, lake_dir: str | N
     def commit(snapshot: DataFrame, batch_id: int) -> None:
         lake.write(snapshot, "state", "file_snapshot")
 
-    source = observation_stream(spark, landed_dir, "file_drops.parquet")
+    source = observation_stream(spark, f"{out_dir}/observations")
     query = watch(spark, source, out_dir, on_changes if refresh_changes else None, commit)
     query.awaitTermination()
     return emitted_versions(spark, out_dir)

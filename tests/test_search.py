@@ -76,6 +76,19 @@ def test_equal_vectors_have_no_distance_and_rank_by_id(spark, monkeypatch):
     assert [r.distance for r in found[:4]] == [0.0] * 4 and abs(found[4].distance - 1e-7) < 1e-12
 
 
+def test_equal_texts_rank_by_id_however_terms_are_split(spark, monkeypatch):
+    from grantlake.operators import bm25
+    monkeypatch.setattr(bm25, "PART_POSTINGS", 2)
+    text = "wind power from tall towers at sea"
+    docs = spark.createDataFrame([(x, i, text, None, "DE", 2020) for i, x in enumerate("fbdace")] + [
+        ("0", 9, "wind", "farm", "DE", 2020)], "id string, project_id long, title string, abstract string, country string, year int")
+    asks = spark.createDataFrame([(1, "sea towers power wind at tall", 7, None, None, None)],
+                                 "query_id long, q string, k int, country string, year_min int, year_max int")
+    found = search.keyword_hits(docs.repartition(5), asks).orderBy("rank").collect()
+    assert [r.id for r in found] == [*"abcdef", "0"]
+    assert len({r.score for r in found[:6]}) == 1
+
+
 def test_highlights_mark_matches(spark):
     hits = spark.createDataFrame(
         [(1, 1, "a", "Solar cells", " ".join(["w"] * 40 + ["solar"] + ["x"] * 40))],

@@ -11,7 +11,7 @@ from support import assert_same_rows, duck
 
 from grantlake.plans import search
 from grantlake.streaming import search_stream, watcher
-from grantlake.sources.landing import Landing
+from grantlake.sources.landing import Lake, Landing
 
 
 def _split_copy(src: str, table: str, order: str, parts: int) -> tuple[str, list[str]]:
@@ -65,3 +65,40 @@ def test_search_stream_equals_hybrid(spark, sf_dir):
                                     docs, out)
     q.awaitTermination()
     assert_same_rows(search_stream.answers(spark, out), duck(sf_dir), search.HYBRID_SEARCH_SQL)
+
+
+def _rows(con, folder: str, sql: str, name: str) -> None:
+    con.execute(f"COPY ({sql}) TO '{folder}/{name}.parquet' (FORMAT parquet)")
+
+
+def test_a_grown_log_only_yields_new_versions(spark, lake_dir):
+    folder, con = tempfile.mkdtemp(prefix="grantlake-log-"), duckdb.connect()
+    log = """SELECT path, 1::BIGINT AS bytes, m::TIMESTAMPTZ AS mtime, s::TIMESTAMPTZ AS seen_at FROM (VALUES
+             ('a.csv', '2024-01-01', '2024-01-02'), ('b.csv', '2024-01-05', '2024-01-06'){}) t(path, m, s)"""
+    _rows(con, folder, log.format(""), "file_drops")
+    def run():
+        found = watcher.watch_landing_stream(spark, folder, lake_dir, refresh_changes=False).collect()
+        return sorted((r.path, r.mtime.day) for r in found)
+    assert run() == [("a.csv", 1), ("b.csv", 5)]
+    assert run() == [("a.csv", 1), ("b.csv", 5)]
+    # b.csv is then replaced by an older file: no new version, but that is what the snapshot holds.
+    more = ", ('a.csv', '2024-01-07', '2024-01-08'), ('b.csv', '2024-01-03', '2024-01-09')"
+    _rows(con, folder, log.format(more), "file_drops")
+    spark.catalog.refreshByPath(folder)
+    assert run() == [("a.csv", 1), ("a.csv", 7), ("b.csv", 5)]
+    snapshot = Lake(spark, lake_dir).read("state", "file_snapshot").collect()
+    assert sorted((r.path, r.mtime.day) for r in snapshot) == [("a.csv", 7), ("b.csv", 3)]
+
+
+def test_each_request_is_answered_once(spark, sf_dir, lake_dir):
+    folder, con = tempfile.mkdtemp(prefix="grantlake-requests-"), duckdb.connect()
+    shutil.copy2(f"{sf_dir}/indexed_docs.parquet", folder)
+    valid = [r.query_id for r in search.valid_queries(Landing(spark, sf_dir).search_queries).orderBy("query_id").limit(3).collect()]
+    for n in (2, 3):
+        asked = ", ".join(map(str, valid[:n]))
+        _rows(con, folder, f"SELECT * FROM read_parquet('{sf_dir}/search_queries.parquet') WHERE query_id IN ({asked})",
+              "search_queries")
+        spark.catalog.refreshByPath(folder)
+        found = search_stream.stream_search_queries(spark, folder, lake_dir).collect()
+        assert {r.query_id for r in found} == set(valid[:n])
+        assert len({(r.query_id, r.rank) for r in found}) == len(found)
