@@ -100,3 +100,4 @@ def text_shingles(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
         else:
             yield from (np.empty(0, _U) for _ in range(end - at))
         at = end
+    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks

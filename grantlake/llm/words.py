@@ -8,14 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 2_000_000
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of ``texts`` of a few million bytes, or of one longer text."""
+    """Bounds of runs of ``texts`` of about two million bytes, or of one longer text.
+
+    Python workers outlive their tasks, so what Arrow keeps for reuse is given back at the end.
+    """
     part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // _SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    return ((i, j) for i, j in zip(cuts, cuts[1:]) if j > i)
+    yield from ((i, j) for i, j in zip(cuts, cuts[1:]) if j > i)
+    pa.default_memory_pool().release_unused()
 
 
 def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
