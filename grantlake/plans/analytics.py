@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grantlake.functions.text import utrim
 from grantlake.operators.pairs import shared_group_pairs
 from grantlake.operators.skew import split_join
 from grantlake.plans.catalogue import project_country_pairs, sorted_countries
@@ -156,6 +157,55 @@ def new_participants_by_year(model: StarModel) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_organisations")))
 
 
+def project_contributions(relation: DataFrame) -> DataFrame:
+    """Per project: coordinators' and all participants' EU contribution, and the parts without an amount."""
+    coordinator = F.coalesce(F.lower(utrim("role")) == "coordinator", F.lit(False))
+    return (relation.where(F.col("projectID") != "").groupBy("projectID")
+            .agg(F.sum(F.when(coordinator, F.col("ecContribution"))).alias("coordinator"),
+                 F.sum(F.when(~coordinator, F.col("ecContribution"))).alias("other"),
+                 F.sum("ecContribution").alias("ec_parts"),
+                 F.count_if(F.col("ecContribution").isNull()).alias("missing")))
+
+
+def funding_share_by_role(model: StarModel) -> DataFrame:
+    """Coordinators' and other participants' share of the EU contribution, per programme code.
+
+    Each project with a positive total weighs the same in the mean shares;
+    projects without a programme count under a null code.
+    """
+    zero = F.lit(0.0)
+    amounts = (project_contributions(model.silver.organizations_project)
+               .select("projectID", F.coalesce("coordinator", zero).alias("coordinator"),
+                       F.coalesce("other", zero).alias("other"))
+               .withColumn("total", F.col("coordinator") + F.col("other")).where("total > 0"))
+    programs = (model.bridge_project_program.join(model.dim_program, "program_id")
+                .select("projectID", "program_code").distinct())
+    return (amounts.join(programs, "projectID", "left").groupBy("program_code")
+            .agg(F.count(F.lit(1)).alias("projects"),
+                 F.sum("coordinator").alias("coordinator_ec"), F.sum("other").alias("other_ec"),
+                 F.avg(F.col("coordinator") / F.col("total")).alias("coordinator_share"),
+                 F.avg(F.col("other") / F.col("total")).alias("other_share")))
+
+
+def project_budget_reconciliation(model: StarModel) -> DataFrame:
+    """Each project's granted EU budget against what its participants receive, with a verdict."""
+    budgets = model.dim_project.select("projectID", F.col("ecMaxContribution").alias("ec_max"),
+                                       F.lit(True).alias("known"))
+    parts = project_contributions(model.silver.organizations_project).select(
+        "projectID", "ec_parts", "missing", F.lit(True).alias("has_parts"))
+    difference = F.round(F.col("ec_parts") - F.col("ec_max"), 2)
+    verdict = (F.when(F.col("known").isNull(), "no_project")
+               .when(F.col("has_parts").isNull(), "no_participants")
+               .when(F.col("difference").isNull(), "unknown")
+               .when(F.col("difference") > 1, "over")
+               .when(F.col("missing") > 0, "incomplete")
+               .when(F.col("difference") < -1, "under")
+               .otherwise("match"))
+    return (budgets.join(parts, "projectID", "full").withColumn("difference", difference)
+            .select("projectID", "ec_max", "ec_parts", F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
+                    "difference", verdict.alias("verdict")))
+
+
 def _job(fn):
     def job(spark: SparkSession, landed_dir: str) -> DataFrame:
         return fn(cached_model(spark, landed_dir))
@@ -175,6 +225,8 @@ project_countries_job = _job(project_countries)
 funding_by_activity_type_job = _job(funding_by_activity_type)
 programme_topic_overlap_job = _job(programme_topic_overlap)
 new_participants_by_year_job = _job(new_participants_by_year)
+funding_share_by_role_job = _job(funding_share_by_role)
+project_budget_reconciliation_job = _job(project_budget_reconciliation)
 
 
 # ---------------------------------------------------------------------------

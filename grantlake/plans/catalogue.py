@@ -50,6 +50,18 @@ def project_programs(projects: DataFrame, bridge: DataFrame, programs: DataFrame
             .select(F.col("projectID").alias("project_id"), "title", "program", "year"))
 
 
+def project_entries(projects: DataFrame, facts: DataFrame, organizations: DataFrame,
+                    bridge: DataFrame, programs: DataFrame) -> DataFrame:
+    """One row per project with its sorted programme codes and participant countries ([] for none)."""
+    codes = (bridge.join(programs, "program_id").select("projectID", "program_code").distinct()
+             .groupBy("projectID").agg(F.array_sort(F.collect_list("program_code")).alias("programs")))
+    countries = sorted_countries(project_country_pairs(facts, organizations))
+    none = F.array().cast("array<string>")
+    return (projects.select("projectID", "title", "abstract", "year")
+            .join(codes, "projectID", "left").join(countries, "projectID", "left")
+            .withColumns({c: F.coalesce(c, none) for c in ("programs", "countries")}))
+
+
 def catalogue(model: StarModel, country: str | None = None, year: int | None = None,
               limit: int = CATALOGUE_LIMIT) -> DataFrame:
     """The star query with optional organisation-country and project-year filters.

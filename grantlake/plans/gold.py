@@ -28,6 +28,9 @@ DIM_PROJECT_COLUMNS = [
     "projectID", "acronym", "title", "abstract", "startDate", "endDate", "duration_days",
     "totalCost", "ecMaxContribution", "country", "status", "year",
 ]
+# Types of project columns that a landing may lack; the others are text.
+_ABSENT_TYPES = {"startDate": "timestamp_ntz", "endDate": "timestamp_ntz", "duration_days": "int",
+                 "totalCost": "double", "ecMaxContribution": "double"}
 DIM_ORGANIZATION_COLUMNS = [
     "org_sk", "organisationID", "name", "shortName", "country", "vatNumber", "street",
     "postCode", "city", "organizationURL", "nutsCode", "geolocation",
@@ -60,11 +63,13 @@ GOLD_DEPENDENCIES = {
     "bridge_project_status": ["dim_project", "dim_status"],
 }
 
-# Code dimensions: Silver table, code column, label column, and output names.
+_LABELS = ("name", "title", "label", "description")
+
+# Code dimensions: Silver table, accepted code and label columns (the first present one counts), output names.
 CODE_DIMENSIONS = {
-    "topic": ("topics", "topic", "title", "topic_id", "topic_code", "topic_name"),
-    "program": ("legalBasis", "legalBasis", "title", "program_id", "program_code", "program_name"),
-    "policy_priority": ("policyPriorities", "code", "label", "priority_id", "priority_code",
+    "topic": ("topics", ("topicCode", "topic", "code", "id"), ("topicName", *_LABELS), "topic_id", "topic_code", "topic_name"),
+    "program": ("legalBasis", ("legalBasis", "code", "id"), _LABELS, "program_id", "program_code", "program_name"),
+    "policy_priority": ("policyPriorities", ("code", "id"), ("label", "name", "title", "description"), "priority_id", "priority_code",
                         "priority_name"),
 }
 
@@ -78,7 +83,11 @@ def dim_project_rows(silver_project: DataFrame) -> DataFrame:
     df = silver_project
     year = (F.year("startDate") if "startDate" in df.columns else F.lit(None)).cast("int")
     df = df.withColumn("year", year)
-    return df.select(*_present(df, DIM_PROJECT_COLUMNS), *POSITION)
+    absent = {c: F.lit(None).cast(_ABSENT_TYPES.get(c, "string"))
+              for c in DIM_PROJECT_COLUMNS if c not in df.columns}
+    if absent:
+        df = df.withColumns(absent)
+    return df.select(*DIM_PROJECT_COLUMNS, *POSITION)
 
 
 def dim_project(silver_project: DataFrame) -> DataFrame:
@@ -150,25 +159,28 @@ def dim_country(organizations: DataFrame) -> DataFrame:
     return countries.select(slug("country").alias("country_key"), "country")
 
 
-def _code_rows(links: DataFrame, code_col: str, label_col: str) -> DataFrame:
+def _first_present(df: DataFrame, names: tuple[str, ...]) -> F.Column:
+    return next((F.col(c) for c in names if c in df.columns), F.lit(None).cast("string"))
+
+
+def _code_rows(links: DataFrame, codes: tuple[str, ...], labels: tuple[str, ...] = ()) -> DataFrame:
     df = canonical_project_key(links)
-    label = F.col(label_col) if label_col in df.columns else F.lit(None).cast("string")
-    return df.select(utrim(PROJECT_KEY).alias(PROJECT_KEY), F.col(code_col).alias("_code"),
-                     label.alias("_label"), *POSITION)
+    return df.select(utrim(PROJECT_KEY).alias(PROJECT_KEY), _first_present(df, codes).alias("_code"),
+                     _first_present(df, labels).alias("_label"), *POSITION)
 
 
-def code_dimension(links: DataFrame, code_col: str, label_col: str, id_col: str,
+def code_dimension(links: DataFrame, codes: tuple[str, ...], labels: tuple[str, ...], id_col: str,
                    code_out: str, name_out: str) -> DataFrame:
     """One row per distinct non-null code: dense id in first-seen order, first non-null label."""
-    rows = _code_rows(links, code_col, label_col)
+    rows = _code_rows(links, codes, labels)
     dim = dense_ids_by_first_seen(rows, "_code", id_col, "_label", name_out)
     return dim.select(id_col, F.col("_code").alias(code_out), name_out)
 
 
-def code_bridge(links: DataFrame, dimension: DataFrame, code_col: str, id_col: str,
+def code_bridge(links: DataFrame, dimension: DataFrame, codes: tuple[str, ...], id_col: str,
                 code_out: str) -> DataFrame:
     """Distinct (project, code id) pairs; rows without project id or code are dropped."""
-    rows = _code_rows(links, code_col, code_col)
+    rows = _code_rows(links, codes)
     pairs = (rows.where(F.col(PROJECT_KEY).isNotNull() & (F.col(PROJECT_KEY) != "")
                         & F.col("_code").isNotNull())
              .select(PROJECT_KEY, "_code").distinct())
@@ -295,8 +307,11 @@ class StarModel:
 
     @cached_property
     def bridge_project_status(self) -> DataFrame:
-        return self._materialize("bridge_project_status",
-                                 lambda: bridge_project_status(self.dim_project, self.dim_status))
+        def build() -> DataFrame:
+            bridge = bridge_project_status(self.dim_project, self.dim_status)
+            # A landing without a status column says nothing about any project's status.
+            return bridge if "status" in self.silver.project.columns else bridge.limit(0)
+        return self._materialize("bridge_project_status", build)
 
     @cached_property
     def project_link_counts(self) -> DataFrame:

@@ -37,10 +37,10 @@ PROJECT_LAST_COLUMN = "keywords"
 
 
 def canonical_project_key(df: DataFrame) -> DataFrame:
-    """Rename ``id`` or ``projectId`` to ``projectID`` unless it already exists."""
+    """Rename ``projectId`` or ``id`` to ``projectID`` unless it already exists."""
     if PROJECT_KEY in df.columns:
         return df
-    for alias in ("id", "projectId"):
+    for alias in ("projectId", "id"):
         if alias in df.columns:
             return df.withColumnRenamed(alias, PROJECT_KEY)
     return df

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from grantlake.sources.csv_text import parse_lines
 
 
-def _relative(path_col: F.Column, folder: str) -> F.Column:
+def relative_path(path_col: F.Column, folder: str) -> F.Column:
     """Path below ``folder``; file paths come back as URIs (file:/..., s3a://...)."""
     prefix = folder.rstrip("/").split("://")[-1].lstrip("/") + "/"
     pos = F.instr(path_col, prefix)
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """(src_file, line_no, line) for every line of the files below ``folder``."""
     raw = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
            .text(folder)
-           .select(_relative(F.col("_metadata.file_path"), folder).alias("src_file"),
+           .select(relative_path(F.col("_metadata.file_path"), folder).alias("src_file"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line")))
@@ -78,7 +78,7 @@ def folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
     The binary-file source skips empty and '_'-prefixed files.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-            .select(_relative(F.col("path"), folder).alias("path"),
+            .select(relative_path(F.col("path"), folder).alias("path"),
                     F.col("length").alias("bytes"), F.col("modificationTime").alias("mtime")))
 
 

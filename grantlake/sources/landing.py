@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Landed table name -> landing CSV dataset (base file name without extension).
 LANDED_DATASETS = {
@@ -23,6 +24,20 @@ LANDED_DATASETS = {
     "web_items": "webItem",
 }
 
+# Columns that every landed table has for its readers; absent ones are null.
+LANDED_COLUMNS = {
+    "projects": [],
+    "participations": [
+        "projectID", "organisationID", "vatNumber", "name", "shortName", "activityType", "street",
+        "postCode", "city", "country", "nutsCode", "geolocation", "organizationURL", "role",
+        "ecContribution", "netEcContribution", "totalCost"],
+    "topic_links": [],
+    "legal_basis": [],
+    "priority_links": [],
+    "web_links": ["physUrl"],
+    "web_items": ["uri"],
+}
+
 # Column names that stand for a blank CSV header cell.
 _BLANK_HEADER = re.compile(r"^\s*$|^unnamed([_: ].*)?$|^_c\d+$", re.IGNORECASE)
 
@@ -38,7 +53,11 @@ def drop_blank_headers(df: DataFrame) -> DataFrame:
 
 
 class Landing:
-    """Lazy access to landed tables stored as ``<folder>/<name>.parquet``."""
+    """Lazy access to landed tables stored as ``<folder>/<name>.parquet``.
+
+    Datasets may be absent, and so may optional columns: they read as empty
+    tables and as nulls.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -50,9 +69,25 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            if name in LANDED_DATASETS and not path_exists(self.spark, self.path(name)):
+                found = self.spark.createDataFrame([], "projectID string, src_file string, src_line long")
+            else:
+                found = self.spark.read.parquet(self.path(name))
+            self._cache[name] = self._completed(name, found)
         return self._cache[name]
 
+    def _completed(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with the columns that readers of a landed dataset rely on."""
+        if name not in LANDED_DATASETS:
+            return df
+        present = {c.lower() for c in df.columns}
+        absent = {c: F.lit(None).cast("string") for c in LANDED_COLUMNS[name] if c.lower() not in present}
+        if "src_file" not in present:
+            absent["src_file"] = F.lit(LANDED_DATASETS[name])
+        if "src_line" not in present:
+            absent["src_line"] = F.monotonically_increasing_id()
+        return df.withColumns(absent) if absent else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
@@ -136,11 +171,12 @@ def landing_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> s
     Only file metadata is read (the binary-file source skips file contents
     when they are not selected).
     """
-    import hashlib
     paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
-    files = (spark.read.format("binaryFile").load(paths)
-             .select("path", "length", "modificationTime").collect())
-    digest = hashlib.sha1()
-    for row in sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files):
-        digest.update(repr(row).encode("utf-8"))
-    return digest.hexdigest()[:16]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return "empty"
+    file = ["path", "length", "modificationTime"]
+    # One row whatever the number of files; a set of files has one digest in any order.
+    digest = spark.read.format("binaryFile").load(paths).select(*file).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64(*file)), F.bit_xor(F.xxhash64(F.lit(1), *file))).first()
+    return "-".join(f"{value & (2**64 - 1):x}" for value in (v or 0 for v in digest))
