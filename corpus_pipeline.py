@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source repeats."""
+    """Documents without the boilerplate lines of their source."""
     return drop_site_lines(docs).drop("lines_dropped")
 
 

@@ -17,32 +17,40 @@ def _line_hash(line: Column) -> Column:
     return F.when(line != "", F.xxhash64(line))
 
 
-def site_boilerplate(docs: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
-    """Per site, the hashes of the lines found on more than ``ratio`` of its pages.
+def site_boilerplate(docs: DataFrame, site: str, ratio: float, min_pages: int, shared_ratio: float) -> DataFrame:
+    """Per site, the hashes of the lines that make up its boilerplate.
 
-    A site has at most its mean number of lines per page, divided by ``ratio``,
-    of them, so the arrays stay short however large the site is.
+    A site has at most its mean number of lines per page, divided by the smaller
+    ratio, of them, so the arrays stay short however large the site is.
     """
     own = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
     pages = docs.groupBy(_site_key(site).alias("_site")).agg(F.count(F.lit(1)).alias("pages"))
     lines = (docs.select(_site_key(site).alias("_site"), F.explode(own).alias("line")).filter("line is not null")
              .groupBy("_site", "line").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= min_pages))
-    common = lines.join(pages, "_site").filter(F.col("found") > ratio * F.col("pages"))
+    share = F.col("found") / F.col("pages")
+    often = saved(lines.join(pages, "_site").select("_site", "line", share.alias("share")).filter(
+        F.col("share") > min(ratio, shared_ratio)), "frequent-lines")
+    shared = often.filter(F.col("share") > shared_ratio).groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
+    common = often.join(shared.filter("sites > 1"), "line", "left").filter(
+        F.col("share") > F.when(F.col("sites").isNull(), ratio).otherwise(shared_ratio))
     return common.groupBy("_site").agg(F.collect_list("line").alias("_common"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, min_pages: int = 5,
+                    shared_ratio: float = 0.05) -> DataFrame:
     """``docs`` without the lines that make up a site's boilerplate.
 
     A line is boilerplate where the pages of its site that hold it, divided by
     all pages of the site, exceed ``ratio``, and at least ``min_pages`` hold it.
+    ``shared_ratio`` takes the place of ``ratio`` for a line that exceeds it in
+    more than one site: pages of different sites seldom share what they tell.
     Lines are compared without outer spaces; blank lines always stay. A page
     left without lines has an empty text; a null text stays null; pages of a
     null site form one site. Repeated rows count as pages each. Adds
     ``lines_dropped``; ``n_chars``, where there is one, is the new length. Names
     that begin with an underscore are reserved.
     """
-    common = saved(site_boilerplate(docs, site, ratio, min_pages), "site-lines")
+    common = saved(site_boilerplate(docs, site, ratio, min_pages, shared_ratio), "site-lines")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_common", _line_hash(x)), F.lit(False)))
     marked = docs.withColumn("_site", _site_key(site)).join(common, "_site", "left")

@@ -97,6 +97,12 @@ def test_site_lines_go_where_common(spark):
     assert found[101]["text"] == "Menu\nother 1" and found[200]["text"] is None and found[201]["text"] == ""
 
 
+def test_line_common_to_all_sites_goes_everywhere(spark):
+    rows = [(held, f"Subscribe\nstory {i}" if i < held else f"story {i}") for held in (8, 10, 13) for i in range(100)]
+    found = site_lines.drop_site_lines(spark.createDataFrame(rows, "source long, text string"))
+    assert {r[0]: r[1] for r in found.groupBy("source").agg(F.sum("lines_dropped")).collect()} == {8: 8, 10: 10, 13: 13}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_documents(docs).count() == 0
