@@ -24,8 +24,10 @@ def site_boilerplate(docs: DataFrame, site: str, ratio: float, min_pages: int, s
     ratio, of them, so the arrays stay short however large the site is.
     """
     own = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    pages = docs.groupBy(_site_key(site).alias("_site")).agg(F.count(F.lit(1)).alias("pages"))
-    lines = (docs.select(_site_key(site).alias("_site"), F.explode(own).alias("line")).filter("line is not null")
+    texts = docs.select(_site_key(site).alias("_site"), F.xxhash64("text").alias("page"), own.alias("lines"))
+    texts = texts.dropDuplicates(["_site", "page"])
+    pages = texts.groupBy("_site").agg(F.count(F.lit(1)).alias("pages"))
+    lines = (texts.select("_site", F.explode("lines").alias("line")).filter("line is not null")
              .groupBy("_site", "line").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= min_pages))
     share = F.col("found") / F.col("pages")
     often = saved(lines.join(pages, "_site").select("_site", "line", share.alias("share")).filter(
@@ -36,7 +38,7 @@ def site_boilerplate(docs: DataFrame, site: str, ratio: float, min_pages: int, s
     return common.groupBy("_site").agg(F.collect_list("line").alias("_common"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, min_pages: int = 5,
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, min_pages: int = 3,
                     shared_ratio: float = 0.05) -> DataFrame:
     """``docs`` without the lines that make up a site's boilerplate.
 
@@ -46,7 +48,9 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, m
     more than one site: pages of different sites seldom share what they tell.
     Lines are compared without outer spaces; blank lines always stay. A page
     left without lines has an empty text; a null text stays null; pages of a
-    null site form one site. Repeated rows count as pages each. Adds
+    null site form one site. Pages of one site with the same text count as one
+    page, so a story that a small site holds twice is no boilerplate; nor is what
+    only two pages share, which may be two versions of a story. Adds
     ``lines_dropped``; ``n_chars``, where there is one, is the new length. Names
     that begin with an underscore are reserved.
     """

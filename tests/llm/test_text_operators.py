@@ -103,6 +103,13 @@ def test_line_common_to_all_sites_goes_everywhere(spark):
     assert {r[0]: r[1] for r in found.groupBy("source").agg(F.sum("lines_dropped")).collect()} == {8: 8, 10: 10, 13: 13}
 
 
+def test_small_sites_lose_menus_but_not_copied_pages(spark):
+    rows = [(n, f"Menu\nstory {n} {i}") for n in (3, 4) for i in range(n)]
+    rows += [(9, f"story {i}") for i in range(6)] + [(9, "copied\nstory")] * 5
+    found = site_lines.drop_site_lines(spark.createDataFrame(rows, "source long, text string"))
+    assert {r[0]: r[1] for r in found.groupBy("source").agg(F.sum("lines_dropped")).collect()} == {3: 3, 4: 4, 9: 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_documents(docs).count() == 0
