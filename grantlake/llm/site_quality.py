@@ -23,11 +23,25 @@ from grantlake.llm.staging import saved
 _SYMBOLS = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 _CAPITALS = np.array([65 <= b <= 90 for b in range(256)])
 _LETTERS = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
+_WINDOW = 200  # words
+
+
+def _new_words(words: np.ndarray) -> float:
+    """Mean share of different words in windows of 200, the last of which ends with the text."""
+    width = min(_WINDOW, len(words))
+    windows = words[: len(words) // width * width].reshape(-1, width)
+    if len(words) % width:
+        windows = np.vstack([windows, words[-width:]])
+    windows = np.sort(windows, axis=1)
+    return float(1 + (windows[:, 1:] != windows[:, :-1]).sum(axis=1).mean()) / width
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def text_signals(texts: pa.Array) -> pa.Array:
-    """Shares of symbols, capitals, repeated neighbours and new words, and the mean word length (in tens)."""
+    """Shares of symbols, capitals, repeated neighbours and new words, and the mean word length (in tens).
+
+    Long texts have fewer new words, so that share is a mean over windows.
+    """
     rows = []
     for text, words in zip(texts, text_shingles(texts, 1)):
         if not len(words):
@@ -35,10 +49,9 @@ def text_signals(texts: pa.Array) -> pa.Array:
             continue
         bytes_ = np.bincount(np.frombuffer(text.as_buffer(), np.uint8), minlength=256)
         letters = max(1, int(bytes_[_LETTERS].sum()))
-        seen = words[:200]
         rows.append([bytes_[_SYMBOLS].sum() / (letters + bytes_[_SYMBOLS].sum()), bytes_[_CAPITALS].sum() / letters,
                      float((words[1:] == words[:-1]).mean()) if len(words) > 1 else 0.0,
-                     len(np.unique(seen)) / len(seen), min(letters / len(words), 40) / 10])
+                     _new_words(words), min(letters / len(words), 40) / 10])
     return pa.array(rows, pa.list_(pa.float64()))
 
 

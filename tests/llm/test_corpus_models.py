@@ -136,3 +136,12 @@ def test_site_quality_keeps_good_documents(judged_docs):
     rows = site_quality.judge_documents(judged_docs, half).join(
         judged_docs.filter("doc_id % 2 = 1 and doc_id < 5000").select("doc_id", F.col("quality").alias("label")), "doc_id").toPandas()
     assert (rows["keep"] == (rows["label"] == 1)).mean() > 0.97
+
+
+def test_signals_read_the_whole_text(spark):
+    # Made up: a spam phrase repeated behind a normal beginning.
+    fresh = [f"word{i}" for i in range(1850)]
+    texts = [" ".join(fresh), " ".join(fresh[:150]), " ".join(fresh[:350] + ["buy", "cheap", "pills"] * 500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    long, short, spam = (r[0][3] for r in rows.orderBy("id").select(site_quality.text_signals("text")).collect())
+    assert long == short == 1 and spam < 0.3
