@@ -199,15 +199,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> D
 def keep_one_each(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, for each group of near duplicates.
 
-    ``settings`` are those of :func:`near_duplicates`. Rows of one ``doc_id``
-    are one document, of which one row stays. Documents without words stay.
+    ``settings`` are those of :func:`near_duplicates`. Each text is judged by
+    itself: different texts of one ``doc_id`` are different documents, and a null
+    ``doc_id`` counts as the largest. Of rows with the same ``doc_id`` and text
+    one stays. Documents without words stay. ``_document`` is a reserved name.
     """
-    found = saved(near_duplicates(docs, **settings).groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")), "groups")
-    kept = docs.join(found.filter("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
-    if found.filter("rows > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id"])
+    named = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
+    found = saved(near_duplicates(named.select(F.col("_document").alias("doc_id"), "text"), **settings)
+                  .groupBy(F.col("doc_id").alias("_document")).agg(
+                      F.min("component_id").alias("component"), F.count(F.lit(1)).alias("rows")), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_document")
+    first = named.select("doc_id", "_document").join(found, "_document").groupBy("component").agg(
+        F.min(order).getField("_document").alias("_document"))
+    kept = named.join(saved(first.select("_document"), "kept"), "_document", "left_semi")
+    if not found.filter("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["_document"])
+    return kept.select(*docs.columns)
 
 
 def link_corpus(spark: SparkSession, folder: str) -> DataFrame:

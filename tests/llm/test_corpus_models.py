@@ -51,6 +51,14 @@ def test_large_blocks_are_split(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in near_duplicates.keep_one_each(docs).collect()) == [0, 99]
 
 
+def test_null_and_repeated_ids_lose_only_copies(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(20)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (2, c), (2, c), (None, c), (None, d), (None, d.upper()), (3, None), (None, "")]
+    kept = near_duplicates.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], (r["text"] or "").lower()) for r in kept} == {(1, a), (2, b), (2, c), (None, d), (3, ""), (None, "")}
+    assert len(kept) == 6
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
