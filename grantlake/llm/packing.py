@@ -11,17 +11,22 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from string import punctuation
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from grantlake.llm.words import coded_words, slices
 
-_CACHED_WORDS = 1_000_000  # about 250 MB in a Python worker
+_CACHED_BYTES = 60_000_000  # of learnt words in a Python worker, about
+_WORD_BYTES = 200  # that one learnt word takes besides its letters
 _JOINED_WORDS = 200
+# Texts whose words only the tokenizer may change: combining marks, a capital that gains one, special tokens.
+_DELICATE = r"\pM|\x{130}|<\|"
+# Punctuation at the end of a word. In other scripts a letter may decompose and join it.
+_ENDING = r"([\p{Latin}\pN])([[:punct:]]+)(\s|$)"
 
 
 class WordTokenizer:
@@ -29,7 +34,8 @@ class WordTokenizer:
 
     Tokens of such a vocabulary never span white space, and a run of letters is
     one word, as is a run of punctuation. So each distinct word goes through the
-    tokenizer once while it is remembered, whatever its capitals and punctuation.
+    tokenizer once while it is remembered, whatever its capitals and the
+    punctuation after it.
     """
 
     def __init__(self, definition: str):
@@ -40,6 +46,7 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -55,26 +62,17 @@ class WordTokenizer:
             at = end
 
     def _learn(self, words: set[str]) -> None:
-        forms, others = [], []
-        for word in words:
-            plain = word.lower() if word.isascii() or is_normalized("NFC", word) and "\u03a3" not in word else ""
-            letters = plain.rstrip(punctuation)
-            if letters.isalpha():
-                forms.append((word, letters, plain[len(letters) :]))
-            else:
-                others.append(word)
+        letters = {x for x in words if x.isalpha() and (x.isascii() or is_normalized("NFC", x) and x.lower().isalpha())}
+        others = list(words - letters)
         self._known.update(zip(others, self._encode(others)))
-        self._learn_letters(list({x for _, x, _ in forms}.difference(self._known)))
-        tails = list({x for _, _, x in forms}.difference(self._known))
-        self._known.update(zip(tails, self._encode(tails)))
-        for word, letters, tail in forms:
-            self._known[word] = self._known[letters] + self._known[tail]
+        self._learn_letters(list(letters))
+        self._held += sum(map(len, words)) + _WORD_BYTES * len(words)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {}
-        distinct, codes, texts_at = coded_words(texts)
+        distinct, codes, texts_at = coded_words(_simplified(texts))
+        if self._held > _CACHED_BYTES:
+            self._known, self._held = {}, 0
         self._learn(set(distinct).difference(self._known))
         pieces = [self._known[word] for word in distinct]
         ids, lengths = np.frombuffer(b"".join(pieces), "<u4"), np.array([len(x) // 4 for x in pieces], np.int64)
@@ -85,6 +83,15 @@ class WordTokenizer:
         return [data[i:j] for i, j in zip(bounds, bounds[1:])]
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Texts of the same tokens but fewer distinct words: lower case, punctuation apart."""
+    marked = pc.match_substring_regex(texts, r"\pM")
+    composed = pa.array([normalize("NFC", x) for x in texts.filter(marked).to_pylist()], texts.type)
+    composed = pc.replace_with_mask(texts, marked, composed)
+    plain = pc.replace_substring_regex(pc.utf8_lower(composed), _ENDING, r"\1 \2 \3")
+    return pc.if_else(pc.match_substring_regex(composed, _DELICATE), texts, plain)
+
+
 @lru_cache(maxsize=1)
 def worker_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer of this Python worker, which keeps the words it has learnt for later tasks."""

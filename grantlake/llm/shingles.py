@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from grantlake.llm.words import give_back_memory
+
 WIDTH = 5
 
 _U = np.uint64
@@ -100,4 +102,4 @@ def text_shingles(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
         else:
             yield from (np.empty(0, _U) for _ in range(end - at))
         at = end
-    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
+    give_back_memory()  # Python workers outlive their tasks
