@@ -19,12 +19,12 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of ``texts`` of about two million bytes, or of one longer text.
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of ``texts`` of about ``size`` bytes, or of one longer text.
 
     Python workers outlive their tasks, so unused memory is given back at the end.
     """
-    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // _SLICE_BYTES
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     yield from ((i, j) for i, j in zip(cuts, cuts[1:]) if j > i)
     give_back_memory()
