@@ -374,8 +374,8 @@ TABLE_FORMAT = "t1"
 
 def landing_state(spark: SparkSession, landed_dir: str) -> str:
     """Fingerprint of the landed tables Gold is built from, with the table format."""
-    from grantlake.sources.landing import LANDED_DATASETS, landing_fingerprint
-    return f"{landing_fingerprint(spark, landed_dir, list(LANDED_DATASETS))}-{TABLE_FORMAT}"
+    from grantlake.sources.landing import STAR_DATASETS, landing_fingerprint
+    return f"{landing_fingerprint(spark, landed_dir, STAR_DATASETS)}-{TABLE_FORMAT}"
 
 
 def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> StarModel:

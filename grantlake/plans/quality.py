@@ -15,7 +15,7 @@ from grantlake.functions.text import utrim
 from grantlake.operators.ordering import POSITION
 from grantlake.plans.gold import GOLD_CTES, GOLD_TABLES, StarModel, cached_model
 from grantlake.plans.silver import sql_trim
-from grantlake.sources.landing import LANDED_DATASETS, Landing
+from grantlake.sources.landing import STAR_DATASETS, Landing
 
 # Gold dimension keys that must be unique: (table, key column).
 UNIQUE_KEYS = [
@@ -93,7 +93,7 @@ def duplicate_rows(landing: Landing) -> DataFrame:
     then the group sizes are summed and counted.
     """
     frames = []
-    for name in LANDED_DATASETS:
+    for name in STAR_DATASETS:
         df = landing.table(name)
         content = [c for c in df.columns if c not in POSITION]
         groups = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))

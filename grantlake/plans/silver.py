@@ -109,7 +109,7 @@ def landed_copy(df: DataFrame) -> DataFrame:
 
 
 class SilverTables:
-    """The eight Silver tables derived lazily from one landing folder."""
+    """The Silver tables derived lazily from one landing folder."""
 
     # Silver table name -> landed table it is cleaned from.
     SOURCES = {
@@ -121,7 +121,10 @@ class SilverTables:
         "policyPriorities": "priority_links",
         "webLink": "web_links",
         "webItem": "web_items",
+        "euroSciVoc": "science_links",
     }
+    # Those that the star schema is built from.
+    STAR = [name for name in SOURCES if name != "euroSciVoc"]
 
     def __init__(self, landing: Landing):
         self.landing = landing
@@ -162,6 +165,10 @@ class SilverTables:
     def webItem(self) -> DataFrame:
         return landed_copy(self.landing.web_items)
 
+    @cached_property
+    def euroSciVoc(self) -> DataFrame:
+        return landed_copy(self.landing.science_links)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

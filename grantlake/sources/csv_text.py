@@ -22,9 +22,13 @@ from grantlake.functions.text import utrim
 
 
 def field_pattern(delimiter: str) -> str:
-    """Regex whose group 1 is one raw field, for a line prefixed with ``delimiter``."""
+    """Regex whose group 1 is one raw field, for a line prefixed with ``delimiter``.
+
+    Its parts never give back what they matched, so that a field with very many
+    quotes takes neither time nor stack to go back over.
+    """
     d = delimiter
-    return f'{d}((?:[^{d}"]+|"[^"]*"|"[^"]*$)*)'
+    return f'{d}((?:[^{d}"]++|"[^"]*+"|"[^"]*+$)*+)'
 
 
 def split_fields(line: str | Column, delimiter: str | Column) -> Column:
@@ -97,10 +101,15 @@ def reject_report(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB, RE2 regular expressions).
 
+def _sql_pattern(delimiter: str) -> str:
+    """:func:`field_pattern` for RE2, which never goes back and has no marks for that."""
+    return field_pattern(delimiter).replace("++", "+").replace("*+", "*")
+
+
 _FIELDS_SQL = (
     "list_transform("
-    "CASE WHEN {d} = ';' THEN regexp_extract_all(';' || {line}, '" + field_pattern(";") + "', 1) "
-    "ELSE regexp_extract_all(',' || {line}, '" + field_pattern(",") + "', 1) END, "
+    "CASE WHEN {d} = ';' THEN regexp_extract_all(';' || {line}, '" + _sql_pattern(";") + "', 1) "
+    "ELSE regexp_extract_all(',' || {line}, '" + _sql_pattern(",") + "', 1) END, "
     "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
     "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)")
 

@@ -9,10 +9,13 @@ layers below one root folder.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.session import shared_folder
+
 # Landed table name -> landing CSV dataset (base file name without extension).
 LANDED_DATASETS = {
     "projects": "project",
@@ -22,8 +25,12 @@ LANDED_DATASETS = {
     "priority_links": "policyPriorities",
     "web_links": "webLink",
     "web_items": "webItem",
+    "science_links": "euroSciVoc",
 }
 
+# Landed tables that the star schema is built from.
+STAR_DATASETS = [name for name in LANDED_DATASETS if name != "science_links"]
+
 # Columns that every landed table has for its readers; absent ones are null.
 LANDED_COLUMNS = {
     "projects": [],
@@ -36,6 +43,7 @@ LANDED_COLUMNS = {
     "priority_links": [],
     "web_links": ["physUrl"],
     "web_items": ["uri"],
+    "science_links": ["path"],
 }
 
 # Column names that stand for a blank CSV header cell.
@@ -124,7 +132,6 @@ class Lake:
         version was built from (readers ignore '_' files).
         """
         import time
-        import uuid
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.table_dir(layer, name)}/{version}"
         df.write.mode("errorifexists").parquet(target)
@@ -165,6 +172,13 @@ def touch(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True).close()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, as a new table in the cluster's shared folder."""
+    folder = f"{shared_folder(df.sparkSession)}/grantlake/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def landing_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the landed files' paths, sizes and modification times.
 

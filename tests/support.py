@@ -9,7 +9,7 @@ import os
 import duckdb
 
 LANDED = ["projects", "participations", "topic_links", "legal_basis", "priority_links",
-          "web_links", "web_items", "csv_lines", "file_drops", "indexed_docs", "search_queries"]
+          "web_links", "web_items", "science_links", "search_clicks", "csv_lines", "file_drops", "indexed_docs", "search_queries"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -56,3 +56,12 @@ def test_parse_matches_sql(spark, sf_dir):
     lines = Landing(spark, sf_dir).csv_lines
     assert_same_rows(csv_text.parse_lines(lines), con, csv_text.PARSE_LANDED_CSV_SQL)
     assert_same_rows(csv_text.reject_report(lines), con, csv_text.CSV_REJECT_REPORT_SQL)
+
+
+def test_a_field_may_hold_very_many_quotes(spark):
+    # Made up: a million doubled quotes, closed and left open.
+    line = '1;"' + '""' * 1_000_000 + '";x'
+    fields = spark.createDataFrame([(line,), (line.replace('";x', ""),)], "line string").select(
+        csv_text.split_fields("line", csv_text.F.lit(";")).alias("f")).collect()
+    assert [len(r.f) for r in fields] == [3, 2]
+    assert len(fields[0].f[1]) == 2_000_002 and fields[0].f[2] == "x"
