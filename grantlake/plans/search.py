@@ -393,7 +393,7 @@ _SQL_PROBLEM = (f"CASE WHEN embedding IS NULL THEN 'missing' "
                 f"THEN 'not_finite' "
                 f"WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero' END")
 
-_SQL_TOKENS = r"regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+')"
+SQL_TOKENS = r"regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+')"
 
 VALIDATE_SEARCH_QUERIES_SQL = f"""
 SELECT query_id, err IS NULL AS ok, err AS error
@@ -456,8 +456,8 @@ FROM ({_sql_knn('cosine', True)})
 
 
 def _sql_bm25(queries: str) -> str:
-    doc_tokens = _SQL_TOKENS.format(text="coalesce(title, '') || ' ' || coalesce(abstract, '')")
-    q_tokens = _SQL_TOKENS.format(text="q")
+    doc_tokens = SQL_TOKENS.format(text="coalesce(title, '') || ' ' || coalesce(abstract, '')")
+    q_tokens = SQL_TOKENS.format(text="q")
     return f"""
   SELECT * FROM (
     SELECT sc.query_id, sc.id, d.project_id, sc.score, q.k,
