@@ -49,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 # On-disk layout of the lake; a new layout starts from a new root folder.
-LAKE_LAYOUT = "layout-2"
+LAKE_LAYOUT = "layout-3"
 
 
 def lake_dir_for(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> str:

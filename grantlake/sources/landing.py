@@ -157,6 +157,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder (any Hadoop-supported file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder ([] when it does not exist)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)

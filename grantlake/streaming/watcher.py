@@ -6,8 +6,9 @@ new version once: a (path, mtime) whose mtime is above every mtime seen
 for that path earlier.  Late observations of older versions and exact
 repeats emit nothing.
 
-State is one row per path: the greatest mtime so far, and the mtime of the
-latest observation. Each batch reads the state that the batch before it wrote
+State is one row per path: when it was last seen, the mtimes seen at that very
+instant, and the greatest mtime before it. So a batch may end between two
+observations of one instant. Each batch reads the state that the batch before it wrote
 (``grantlake.streaming.sink``), so its cost does not grow with the stream's
 age; a restart resumes from Spark's checkpoint without losing or repeating
 versions.  With ``on_changes``,
@@ -29,25 +30,35 @@ from grantlake.streaming.sink import append_new_rows, read_batch, read_batches,
 
 DROPS_SCHEMA = "path string, bytes bigint, mtime timestamp, seen_at timestamp"
 VERSIONS_SCHEMA = "path string, mtime timestamp, first_seen timestamp"
-STATE_SCHEMA = "path string, max_mtime timestamp, seen_at timestamp, mtime timestamp"
+STATE_SCHEMA = "path string, earlier_mtime timestamp, seen_at timestamp, latest_mtimes array<timestamp>"
 
 
 def new_versions(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """New (path, mtime) versions in ``rows`` given ``known`` = (path, max_mtime) so far."""
+    """New (path, mtime) versions in ``rows``, given the state ``known`` of all rows before."""
     watched = rows.where(is_top_level_csv("path")).select("path", "mtime", "seen_at")
     prior = max_before(watched, "path", "seen_at", "mtime", "_prior_batch")
-    with_state = prior.join(known.select("path", "max_mtime"), "path", "left").withColumn(
-        "_prior", F.greatest("_prior_batch", "max_mtime"))
-    fresh = with_state.where(F.col("_prior").isNull() | (F.col("mtime") > F.col("_prior")))
+    state = known.select("path", "earlier_mtime", F.col("seen_at").alias("_latest"), "latest_mtimes")
+    later = F.when(F.col("seen_at") > F.col("_latest"), F.array_max("latest_mtimes"))
+    compared = prior.join(state, "path", "left").withColumn("_prior", F.greatest("_prior_batch", "earlier_mtime", later))
+    repeated = (F.col("seen_at") == F.col("_latest")) & F.array_contains("latest_mtimes", F.col("mtime"))
+    fresh = compared.where((F.col("_prior").isNull() | (F.col("mtime") > F.col("_prior"))) & ~F.coalesce(repeated, F.lit(False)))
     return fresh.groupBy("path", "mtime").agg(F.min("seen_at").alias("first_seen"))
 
 
 def next_state(rows: DataFrame, known: DataFrame) -> DataFrame:
     """``known`` after the observations ``rows``."""
-    seen = rows.where(is_top_level_csv("path")).select("path", F.col("mtime").alias("max_mtime"), "seen_at", "mtime")
-    latest = F.max(F.struct("seen_at", "mtime")).alias("latest")
-    return (known.unionByName(seen).groupBy("path").agg(F.max("max_mtime").alias("max_mtime"), latest)
-            .select("path", "max_mtime", "latest.*"))
+    seen = rows.where(is_top_level_csv("path")).select("path", "seen_at", "mtime", F.lit(False).alias("earlier"))
+    latest = known.select("path", "seen_at", F.explode("latest_mtimes").alias("mtime"), F.lit(False).alias("earlier"))
+    earlier = known.where(F.col("earlier_mtime").isNotNull()).select(
+        "path", "seen_at", F.col("earlier_mtime").alias("mtime"), F.lit(True).alias("earlier"))
+    # One row per path and instant, so that a file seen very often is no heavy group.
+    instants = (seen.unionByName(latest).unionByName(earlier).groupBy("path", "seen_at", "earlier")
+                .agg(F.max("mtime").alias("_max"), F.collect_set("mtime").alias("_all")))
+    last = instants.groupBy("path").agg(F.max("seen_at").alias("_last"))
+    is_last = (F.col("seen_at") == F.col("_last")) & ~F.col("earlier")
+    return (instants.join(last, "path").groupBy("path")
+            .agg(F.max(F.when(~is_last, F.col("_max"))).alias("earlier_mtime"), F.max("_last").alias("seen_at"),
+                 F.first(F.when(is_last, F.col("_all")), ignorenulls=True).alias("latest_mtimes")))
 
 
 def watch(spark: SparkSession, source: DataFrame, out_dir: str,
@@ -68,7 +79,7 @@ def watch(spark: SparkSession, source: DataFrame, out_dir: str,
         write_batch(next_state(batch, known), state_dir, batch_id)
         if commit_snapshot is not None:
             state = read_batch(session, state_dir, STATE_SCHEMA, batch_id)
-            commit_snapshot(state.select("path", "mtime"), batch_id)
+            commit_snapshot(state.select("path", F.array_max("latest_mtimes").alias("mtime")), batch_id)
 
     return (source.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{out_dir}/_checkpoint")

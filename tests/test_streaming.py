@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -10,7 +11,7 @@ import duckdb
 from support import assert_same_rows, duck
 
 from grantlake.plans import search
-from grantlake.streaming import search_stream, watcher
+from grantlake.streaming import click_through, search_stream, watcher
 from grantlake.sources.landing import Lake, Landing
 
 
@@ -102,3 +103,42 @@ def test_each_request_is_answered_once(spark, sf_dir, lake_dir):
         found = search_stream.stream_search_queries(spark, folder, lake_dir).collect()
         assert {r.query_id for r in found} == set(valid[:n])
         assert len({(r.query_id, r.rank) for r in found}) == len(found)
+
+
+def test_versions_do_not_depend_on_batches(spark):
+    # Made up: several versions of one file at one instant, repeats, an older version seen late.
+    start = dt.datetime(2026, 5, 1)
+    log = [("a.csv", m, s) for m, s in [(3, 1), (2, 1), (3, 1), (1, 1), (5, 2), (4, 2), (5, 2), (5, 3), (6, 3), (6, 4)]] + [("b.csv", 1, 4)]
+    rows = [(p, 1, start + dt.timedelta(hours=m), start + dt.timedelta(days=s)) for p, m, s in log]
+    expected = None
+    for cuts in [(), (1,), (2, 5), (1, 2, 4, 6, 7), tuple(range(1, len(rows)))]:
+        known, found = spark.createDataFrame([], watcher.STATE_SCHEMA), []
+        for i, j in zip((0, *cuts), (*cuts, len(rows))):
+            batch = spark.createDataFrame(rows[i:j], watcher.DROPS_SCHEMA)
+            found += map(tuple, watcher.new_versions(batch, known).collect())
+            known = spark.createDataFrame(watcher.next_state(batch, known).collect(), watcher.STATE_SCHEMA)
+        expected = expected or sorted(found)
+        assert sorted(found) == expected
+    assert [(p, (m - start).seconds // 3600, (s - start).days) for p, m, s in expected] == [
+        ("a.csv", 1, 1), ("a.csv", 2, 1), ("a.csv", 3, 1), ("a.csv", 4, 2), ("a.csv", 5, 2), ("a.csv", 6, 3), ("b.csv", 1, 4)]
+
+
+def test_click_through_with_restarts(spark, sf_dir, lake_dir):
+    searches, names = _split_copy(sf_dir, "search_queries", "query_id", 4)
+    clicks, more = _split_copy(sf_dir, "search_clicks", "click_id DESC", 3)
+    live = {name: tempfile.mkdtemp(prefix=f"grantlake-{name}-") for name in ("searches", "clicks")}
+    # Clicks run ahead of searches, and both stop and start again.
+    for new in ([*more[:2]], [names[3]], [more[2], *names[:3]]):
+        for name in new:
+            shutil.copy2(name, live["searches" if name.startswith(searches) else "clicks"])
+        streams = [spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(live[name])
+                   for name, schema in (("searches", click_through.SEARCHES), ("clicks", click_through.CLICKS))]
+        for query in click_through.follow(*streams, lake_dir):
+            query.awaitTermination()
+    assert_same_rows(click_through.report_so_far(spark, lake_dir), duck(sf_dir), click_through.STREAM_CLICK_THROUGH_SQL)
+
+
+def test_click_through_of_landed_tables(spark, odd_dir, lake_dir):
+    for _ in range(2):
+        found = click_through.stream_click_through(spark, odd_dir, lake_dir)
+        assert_same_rows(found, duck(odd_dir), click_through.STREAM_CLICK_THROUGH_SQL)
