@@ -113,11 +113,11 @@ def pack_documents(docs: DataFrame, tokenizer_definition: str, max_length: int =
     ``start`` (the document's tokens before the piece), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` (place in the sequence). Repeated rows are packed each on their
-    own. Other columns are ignored.
+    own; ``row_id`` tells their pieces apart. Other columns are ignored.
     """
     if max_length & (max_length - 1) or max_length < 1:
         raise ValueError("max_length must be a power of two")
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
+    schema = "doc_id long, start long, length long, ids binary, doc_tokens long, row_id long"
     end = np.asarray([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,19 +125,21 @@ def pack_documents(docs: DataFrame, tokenizer_definition: str, max_length: int =
         tokenizer = worker_tokenizer(tokenizer_definition)
         for batch in (x.slice(i, j - i) for x in batches for i, j in slices(x["text"])):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+            for doc_id, row_id, ids in zip(batch["doc_id"].to_pylist(), batch["row_id"].to_pylist(), tokenizer.encode(batch["text"])):
                 ids += end
                 tokens, start = len(ids) // 4, 0
                 for length in piece_lengths(tokens, max_length):
-                    rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], tokens))
+                    rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], tokens, row_id))
                     start += length
             columns = zip(*rows)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                  ["doc_id", "start", "length", "ids", "doc_tokens"])
+                                  ["doc_id", "start", "length", "ids", "doc_tokens", "row_id"])
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pack, schema)
-    return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    pieces = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                         F.monotonically_increasing_id().alias("row_id")).mapInArrow(pack, schema)
+    return pieces.select("doc_id", "start", "length", "ids", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
+                         F.lit(0).cast("long").alias("offset"), "row_id")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -149,7 +151,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Pieces with ``ids_crc32`` in place of their ids."""
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "row_id")
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:

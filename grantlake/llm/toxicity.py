@@ -29,6 +29,7 @@ from grantlake.llm.words import coded_words, slices
 _BEGINNINGS = (4, 5)
 _LEXICON_VOTERS = 16
 _LEXICON = 800  # terms at most
+CUT = 0.7  # texts that score this or more count as toxic
 
 
 def _terms(word: str) -> list[str]:
@@ -107,7 +108,7 @@ def label_model(votes: np.ndarray, rounds: int = 100) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def _learn(docs: DataFrame, marks: DataFrame, rows_per_class: int) -> tuple[dict[str, int], np.ndarray, float]:
+def _learn(docs: DataFrame, marks: DataFrame, rows_per_class: int, false_alarms: float, misses: float) -> tuple[dict[str, int], np.ndarray, float]:
     """The lexicon, and the classifier's weights and intercept."""
     picked = marks.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     order = F.xxhash64(F.lit(2), "doc_id")
@@ -125,7 +126,7 @@ def _learn(docs: DataFrame, marks: DataFrame, rows_per_class: int) -> tuple[dict
     def features(texts: pa.Array) -> pa.Array:
         return pa.array(list(_count_terms(texts, numbers)), pa.list_(pa.float32()))
 
-    counted = saved(marked.select("doc_id", features("text").alias("counts")), "counts")
+    counted = saved(marked.select("doc_id", F.col("toxic").alias("marked"), features("text").alias("counts")), "counts")
     rows = counted.toArrow()
     counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
     posterior = label_model(cast_votes(counts))
@@ -135,7 +136,11 @@ def _learn(docs: DataFrame, marks: DataFrame, rows_per_class: int) -> tuple[dict
     training = counted.join(docs.sparkSession.createDataFrame(labels), "doc_id").select(
         array_to_vector("counts").alias("features"), soft.alias("soft")).select("features", "soft.*")
     model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=60, standardization=False).fit(training)
-    return numbers, model.coefficients.toArray(), float(model.intercept)
+    weights = model.coefficients.toArray()
+    # The cut between the classes comes from the marked texts, not from how rare toxic ones are.
+    odds, toxic = counts @ weights, rows["marked"].to_numpy() == 1
+    cut = max(np.quantile(odds[~toxic], 1 - false_alarms), np.quantile(odds[toxic], misses))
+    return numbers, weights, float(np.log(CUT / (1 - CUT)) - cut)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -143,18 +148,23 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, false_alarms: float = 0.0075,
+                   misses: float = 0.02) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``toxic_score``, from 0 to 1.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or null for unknown) for some
     documents; those that :func:`held_out` names are left out. Training takes
-    at most ``rows_per_class`` texts of either kind. Whole texts are scored;
-    null and empty ones like texts without toxic terms. Without labels of both
-    kinds every text gets the share of toxic labels. Other columns stay.
+    at most ``rows_per_class`` texts of either kind, and of their words the 800
+    most telling ones that at least three toxic texts hold. Scores are set so that
+    the share ``false_alarms`` of the clean training texts reaches 0.7, or fewer if
+    no more than the share ``misses`` of the toxic ones then falls short. Whole
+    texts are scored; null and empty ones like texts without toxic terms. Without
+    labels of both kinds every text gets the share of toxic labels. Other columns
+    stay; ``toxic_score`` replaces one of that name.
     """
     docs_texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     marks = labels.filter("toxic in (0, 1)").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    numbers, weights, intercept = _learn(docs_texts, marks, rows_per_class)
+    numbers, weights, intercept = _learn(docs_texts, marks, rows_per_class, false_alarms, misses)
     score = partial(_score, numbers=numbers, weights=weights, intercept=intercept)
 
     @F.arrow_udf("double")

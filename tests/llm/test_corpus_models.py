@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 import random
 import tempfile
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantlake.llm import fingerprints, near_duplicates, site_quality, toxicity, vector_search, warc
+from grantlake.llm import fingerprints, near_duplicates, packing, site_quality, toxicity, vector_search, warc
 from grantlake.llm.components import components
 
 
@@ -153,3 +154,17 @@ def test_signals_read_the_whole_text(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     long, short, spam = (r[0][3] for r in rows.orderBy("id").select(site_quality.text_signals("text")).collect())
     assert long == short == 1 and spam < 0.3
+
+
+def test_toxic_texts_are_found_and_clean_ones_left(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    found = toxicity.score_corpus(spark, folder).filter("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted")).collect()
+    share = {r[0]: r[1] for r in found}
+    assert share[1] >= 0.9 and share[0] <= 0.01
+
+
+def test_copies_of_a_document_are_told_apart(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "d")], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, packing.tokenizer_file("word_bpe_49k.json")).toPandas()
+    assert pieces["row_id"].nunique() == 3 and not pieces.duplicated(["row_id", "start"]).any()
