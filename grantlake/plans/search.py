@@ -108,7 +108,7 @@ def search_text() -> Column:
 
 
 # Format of the stored index tables; a new format never reuses older tables.
-INDEX_FORMAT = "i3"
+INDEX_FORMAT = "i4"
 
 
 class SearchIndex:
@@ -138,7 +138,8 @@ class SearchIndex:
         return self._built[name]
 
     def postings(self) -> DataFrame:
-        return self._table("postings", lambda: term_postings(self.docs, search_text()))
+        return self._table("postings", lambda: term_postings(
+            self.docs, search_text(), ("country", "year")))
 
     def lengths(self) -> DataFrame:
         return self._table("lengths", lambda: doc_lengths(self.docs, self.postings()))
@@ -177,16 +178,12 @@ def _passes_filter() -> Column:
 def keyword_hits(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """BM25 top k per request over title and abstract, after the request's filters."""
     index = index or SearchIndex(docs)
-    scores = bm25_scores(index.postings(), index.lengths(), index.frequencies(),
-                         query_terms(queries, F.col("q")))
-    facets = docs.select("id", "project_id", "country", "year")
-    asks = queries.select("query_id", "k", F.col("country").alias("q_country"),
-                          "year_min", "year_max")
-    kept = (scores.where(F.col("score") > 0).join(asks, "query_id").join(facets, "id")
-            .where(_passes_filter()))
+    asked = query_terms(queries, F.col("q"), F.col("country").alias("q_country"), F.col("year_min"), F.col("year_max"))
+    scores = bm25_scores(index.postings(), index.lengths(), index.frequencies(), asked, _passes_filter())
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("id"))
-    ranked = kept.withColumn("rank", F.row_number().over(w))
-    return (ranked.where(F.col("rank") <= F.lit(MAX_K)).where(F.col("rank") <= F.col("k"))
+    ranked = scores.where(F.col("score") > 0).withColumn("rank", F.row_number().over(w))
+    top = ranked.where(F.col("rank") <= F.lit(MAX_K)).join(queries.select("query_id", "k"), "query_id")
+    return (top.where(F.col("rank") <= F.col("k")).join(docs.select("id", "project_id"), "id")
             .select("query_id", F.col("rank").cast("int").alias("rank"), "id", "project_id",
                     "score"))
 
