@@ -14,15 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import slug, utrim
 from grantlake.operators.ordering import POSITION, dense_ids_by_first_seen, first_rows, number_in_order
+from grantlake.plans.files import DATASET_TARGETS
 from grantlake.plans.silver import ORGANIZATION_INFO_COLUMNS, PROJECT_KEY, SilverTables, canonical_project_key
 from grantlake.session import lake_dir_for
-from grantlake.sources.landing import Lake
+from grantlake.sources.landing import LANDED_DATASETS, Lake, landing_fingerprints
 
 DIM_PROJECT_COLUMNS = [
     "projectID", "acronym", "title", "abstract", "startDate", "endDate", "duration_days",
@@ -354,46 +356,55 @@ def materialize_tables(model: StarModel, names: list[str], parallel: int = 4) ->
     return {n: built[n] for n in names}
 
 
-def lake_writer(lake: Lake, tag: str | None = None) -> Materialize:
-    """A materialize hook that replaces each Gold table in the lake and reads it back."""
-    return lambda name, build: lake.write(build(), "gold", name, tag=tag)
-
-
 def written_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None,
                   **kwargs) -> StarModel:
-    """A model whose tables are written to the lake as they are first used."""
+    """A model whose tables are written to the lake as they are first used, and read back."""
     lake = Lake(spark, lake_dir_for(spark, landed_dir, lake_dir))
-    return StarModel.from_folder(spark, landed_dir,
-                                 materialize=lake_writer(lake, landing_state(spark, landed_dir)),
-                                 **kwargs)
+    state = LandingState(spark, landed_dir)
+    return StarModel.from_folder(
+        spark, landed_dir, materialize=lambda name, build: lake.write(build(), "gold", name, tag=state.gold(name)), **kwargs)
 
 
 # Format of the stored Silver and Gold tables; a new format never reuses older tables.
-TABLE_FORMAT = "t1"
+TABLE_FORMAT = "t2"
+
+
+class LandingState:
+    """Tags that tell which landed files a stored table was built from.
+
+    Each tag covers only the landed tables that feed its table, so a new file
+    makes no other table stale.
+    """
+
+    def __init__(self, spark: SparkSession, landed_dir: str):
+        self._files = landing_fingerprints(spark, landed_dir, list(LANDED_DATASETS))
+
+    def _tag(self, sources: list[str]) -> str:
+        files = "/".join(f"{name}:{self._files[name]}" for name in sources)
+        return f"{blake2b(files.encode(), digest_size=16).hexdigest()}-{TABLE_FORMAT}"
 
+    def silver(self, name: str) -> str:
+        return self._tag([SilverTables.SOURCES[name]])
 
-def landing_state(spark: SparkSession, landed_dir: str) -> str:
-    """Fingerprint of the landed tables Gold is built from, with the table format."""
-    from grantlake.sources.landing import STAR_DATASETS, landing_fingerprint
-    return f"{landing_fingerprint(spark, landed_dir, STAR_DATASETS)}-{TABLE_FORMAT}"
+    def gold(self, name: str) -> str:
+        return self._tag([table for table, dataset in LANDED_DATASETS.items() if name in DATASET_TARGETS[dataset]])
 
 
 def cached_model(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> StarModel:
-    """Gold from the lake when it was built from the current landing state, else built once.
+    """Gold from the lake where it was built from the current landed files, else built once.
 
-    Every Gold write leaves a ``_BUILT_<fingerprint>`` marker, where the
-    fingerprint digests the landed files' sizes and modification times.  A
+    Every Gold write leaves a ``_BUILT_<tag>`` marker (see ``LandingState``).  A
     stored table with the current marker is read as it is; any other table
     is built (with what it needs), written and marked, so reports after a
     refresh read its tables and changed inputs always get a fresh build.
     """
     lake = Lake(spark, lake_dir_for(spark, landed_dir, lake_dir))
-    state = landing_state(spark, landed_dir)
+    state = LandingState(spark, landed_dir)
 
     def materialize(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if lake.has("gold", name, state):
+        if lake.has("gold", name, state.gold(name)):
             return lake.read("gold", name)
-        return lake.write(build(), "gold", name, tag=state)
+        return lake.write(build(), "gold", name, tag=state.gold(name))
 
     return StarModel.from_folder(spark, landed_dir, materialize=materialize)
 

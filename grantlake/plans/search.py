@@ -272,9 +272,9 @@ def _tables(spark: SparkSession, landed_dir: str):
 def landed_index(spark: SparkSession, landed_dir: str) -> SearchIndex:
     """The search index of the landed search table, kept in the lake per table version."""
     from grantlake.session import lake_dir_for
-    from grantlake.sources.landing import Lake, landing_fingerprint
+    from grantlake.sources.landing import Lake, landing_fingerprints
     lake = Lake(spark, lake_dir_for(spark, landed_dir))
-    tag = landing_fingerprint(spark, landed_dir, ["indexed_docs"])
+    tag = landing_fingerprints(spark, landed_dir, ["indexed_docs"])["indexed_docs"]
     return SearchIndex(Landing(spark, landed_dir).indexed_docs, lake, tag)
 
 

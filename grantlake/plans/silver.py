@@ -185,9 +185,9 @@ def write_silver(spark: SparkSession, landed_dir: str, name: str,
     cleaned = silver.table(name)
     if source.isEmpty():
         return cleaned, False
-    from grantlake.plans.gold import landing_state
+    from grantlake.plans.gold import LandingState
     lake = Lake(spark, lake_dir_for(spark, landed_dir, lake_dir))
-    return lake.write(cleaned, "silver", name, tag=landing_state(spark, landed_dir)), True
+    return lake.write(cleaned, "silver", name, tag=LandingState(spark, landed_dir).silver(name)), True
 
 
 def clean_projects(spark: SparkSession, landed_dir: str, lake_dir: str | None = None) -> DataFrame:

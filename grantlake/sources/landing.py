@@ -185,18 +185,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def landing_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
-    """A digest of the landed files' paths, sizes and modification times.
+def landing_fingerprints(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
+    """Per landed table, a digest of its files' paths, sizes and modification times.
 
     Only file metadata is read (the binary-file source skips file contents
-    when they are not selected).
+    when they are not selected). A table without files is "empty".
     """
+    found = dict.fromkeys(names, "empty")
     paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
-        return "empty"
+        return found
     file = ["path", "length", "modificationTime"]
-    # One row whatever the number of files; a set of files has one digest in any order.
-    digest = spark.read.format("binaryFile").load(paths).select(*file).agg(
-        F.count(F.lit(1)), F.bit_xor(F.xxhash64(*file)), F.bit_xor(F.xxhash64(F.lit(1), *file))).first()
-    return "-".join(f"{value & (2**64 - 1):x}" for value in (v or 0 for v in digest))
+    table = F.regexp_extract("path", rf".*/({'|'.join(names)})\.parquet(/.*)?$", 1)
+    # One row per table whatever the number of files; a set of files has one digest in any order.
+    digests = spark.read.format("binaryFile").load(paths).select(*file).groupBy(table.alias("table")).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64(*file)), F.bit_xor(F.xxhash64(F.lit(1), *file))).collect()
+    return found | {name: "-".join(f"{v & (2**64 - 1):x}" for v in digest) for name, *digest in digests}

@@ -97,3 +97,19 @@ def test_gold_stays_when_a_source_becomes_empty(spark, sf_dir, lake_dir):
     refresh.silver_refresh(spark, emptied, lake_dir)
     refresh.gold_refresh(spark, emptied, lake_dir)
     assert Lake(spark, lake_dir).read("gold", "dim_policy_priority").count() == before > 0
+
+
+def test_new_web_links_make_only_their_table_stale(spark, sf_dir, lake_dir):
+    landing = _copy_landing(sf_dir, {"web_links": "src_line % 2 = 0"})
+    lake = Lake(spark, lake_dir)
+
+    def versions() -> dict[str, str]:
+        gold.materialize_tables(gold.cached_model(spark, landing, lake_dir), gold.GOLD_TABLES)
+        return {name: lake.current("gold", name) for name in gold.GOLD_TABLES}
+
+    before = versions()
+    assert versions() == before
+    duckdb.sql(f"COPY (FROM '{sf_dir}/web_links.parquet') TO '{landing}/web_links.parquet' (FORMAT parquet)")
+    after = versions()
+    assert [name for name in gold.GOLD_TABLES if after[name] != before[name]] == ["project_link_counts"]
+    assert_same_rows(lake.read("gold", "project_link_counts"), duck(sf_dir), gold.PROJECT_LINK_COUNTS_SQL)
