@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.plans.gold import StarModel, cached_model
+from grantlake.sources.landing import stored
 
 CATALOGUE_LIMIT = 1000
 
 
-
 def catalogue_order() -> list:
     """Newest year first (nulls last), then project id as text, then programme (nulls last)."""
     return [F.col("year").desc_nulls_last(), F.col("project_id").asc(),
@@ -79,7 +79,8 @@ def catalogue(model: StarModel, country: str | None = None, year: int | None = N
         pairs = pairs.where(F.col("country") == F.lit(wanted))
         projects = projects.join(pairs.select("projectID").distinct(), "projectID", "left_semi")
     rows = project_programs(projects, model.bridge_project_program, model.dim_program)
-    top = rows.orderBy(*catalogue_order()).limit(limit)
+    # Stored, as both the rows and the countries to look up come from it.
+    top = stored(rows.orderBy(*catalogue_order()).limit(limit), "catalogue-top")
     # At most `limit` projects: a proven bound, so the key set is broadcast.
     top_ids = F.broadcast(top.select(F.col("project_id").alias("projectID")).distinct())
     countries = sorted_countries(pairs.join(top_ids, "projectID", "left_semi"))

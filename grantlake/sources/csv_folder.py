@@ -8,6 +8,7 @@ quoted field may hold line breaks; many files are read side by side.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from grantlake.sources.csv_text import split_fields
 from grantlake.sources.landing import LANDED_DATASETS
 
 _RECORD = "_record"
+HEADER_READERS = 32  # files whose first line is read at the same time
 
 
 def dataset_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -91,8 +93,9 @@ def land_csv_folder(spark: SparkSession, folder: str, landed_dir: str) -> DataFr
     counts = []
     for table, paths in dataset_files(spark, folder).items():
         by_header: dict[tuple, list[str]] = {}
-        for path in paths:
-            header = header_of(spark, path)
+        with ThreadPoolExecutor(HEADER_READERS) as pool:
+            headers = list(pool.map(lambda path: header_of(spark, path), paths))
+        for path, header in zip(paths, headers):
             if header[1]:
                 by_header.setdefault(header, []).append(path)
         if not by_header:
