@@ -3,6 +3,7 @@
 An archive compressed as a whole can only be read from its start. The
 normaliser inflates each such file once, as a stream, writes every record as a
 gzip member of its own and puts an index of their offsets beside the new file.
+``write_archives`` makes archives from a table of pages.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from contextlib import ExitStack
 from hashlib import sha1
 from io import BytesIO
 from typing import BinaryIO
@@ -20,11 +22,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from grantlake.llm.staging import saved
+from grantlake.llm.staging import new_folder, saved
 
 _CHUNK = 1 << 20
+_ARCHIVE_BYTES = 32_000_000  # of records in one new archive, before compression
 _GAP = b"\r\n\r\n"
 INDEX_COLUMNS = "archive string, offset long, length long, record_id string, record_type string"
 
@@ -37,8 +40,11 @@ def payload_digest(payload: bytes) -> str:
 def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """``pages`` (``page_id``, ``payload``) with ``refers_to``: the smallest ``page_id`` with an equal payload.
 
-    Null for that page itself and for payloads under ``min_bytes``.
+    Null for that page itself, for payloads under ``min_bytes`` and for null
+    payloads. Takes the place of a column of that name; ``_digest``, ``_first``
+    and ``_last`` are reserved names.
     """
+    pages = pages.drop("refers_to")
     keyed = pages.withColumn("_digest", F.sha2("payload", 256))
     shared = (keyed.filter(F.length("payload") >= min_bytes).groupBy("_digest")
               .agg(F.min("page_id").alias("_first"), F.max("page_id").alias("_last")).filter("_first < _last"))
@@ -47,8 +53,12 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return joined.withColumn("refers_to", first).select(*pages.columns, "refers_to")
 
 
-def record(record_id: str, url: str | None, payload: bytes, refers_to: str | None = None) -> bytes:
-    """A WARC/1.1 response record, or a revisit record without payload where it refers to another."""
+def record(record_id: str, url: str | None, payload: bytes | None, refers_to: str | None = None) -> bytes:
+    """A WARC/1.1 response record, or a revisit record without payload where it refers to another.
+
+    A null payload is written as an empty one, a null or empty address as ``urn:unknown``.
+    """
+    payload = payload or b""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "revisit" if refers_to else "response", "WARC-Record-ID": f"<{record_id}>",
@@ -62,6 +72,34 @@ def record(record_id: str, url: str | None, payload: bytes, refers_to: str | Non
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items()), "\r\n"]).encode() + block + _GAP
 
 
+def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+    """Write ``pages`` to archives below ``folder``, each compressed as a whole; returns their URIs (``archive``).
+
+    ``pages`` has ``page_id``, ``url``, ``payload`` and ``refers_to``, the page
+    that a revisit record stands for (else null). Records are named
+    ``urn:page:<page_id>``. ``folder`` is a URI that all executors reach; names
+    of files hold the task's attempt, and only those of finished tasks are returned.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder)
+        names, size = [], _ARCHIVE_BYTES
+        with ExitStack() as archive:
+            for row in (x for batch in batches for x in batch.to_pylist()):
+                if size >= _ARCHIVE_BYTES:
+                    archive.close()
+                    names.append(f"stream-{TaskContext.get().taskAttemptId():06d}-{len(names):05d}.warc.gz")
+                    file = archive.enter_context(files.open_output_stream(f"{root}/{names[-1]}", compression=None))
+                    stream, size = archive.enter_context(gzip.GzipFile(fileobj=file, mode="wb", compresslevel=6)), 0
+                refers_to = None if row["refers_to"] is None else f"urn:page:{row['refers_to']}"
+                size += stream.write(record(f"urn:page:{row['page_id']}", row["url"], row["payload"], refers_to))
+        yield pa.record_batch([pa.array([f"{folder}/{x}" for x in names], pa.string())], ["archive"])
+
+    files, root = FileSystem.from_uri(folder)
+    files.create_dir(root, recursive=True)
+    return saved(pages.select("page_id", "url", "payload", "refers_to").mapInArrow(write, "archive string"), "streams")
+
+
 def read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
     """The raw header of the next record and its fields, names in lower case; None at the end."""
     line = stream.readline()
@@ -182,3 +220,15 @@ def _parse(data: bytes) -> tuple:
         raise ValueError(f"damaged record {fields['warc-record-id']}")
     return (fields["warc-record-id"].strip("<>"), fields["warc-type"], fields["warc-target-uri"],
             None if revisit else payload, length, digest, fields["warc-refers-to"].strip("<>") if revisit else None)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in ``folder`` with random access; returns what the archives say of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select(
+        "page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    target = new_folder(spark, "archives")
+    target = target if ":" in target.split("/")[0] else f"file://{target}"
+    records = read_records(normalise(write_archives(mark_revisits(pages), f"{target}/streams"), f"{target}/records"))
+    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return records.select(number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          number(F.col("refers_to")).alias("refers_to"))

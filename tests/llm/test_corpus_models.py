@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 import tempfile
@@ -112,6 +114,43 @@ def test_archives_round_trip(spark):
     assert found["urn:test:d"]["refers_to"] == "urn:test:b" and found["urn:test:d"]["payload_bytes"] == len(payloads["b"])
 
 
+def test_archived_pages_match_brute_force(spark):
+    folder = tempfile.mkdtemp(prefix="grantlake-pages-")
+    texts = ["<p>a</p>", None, "é" * 70_000, "", "<p>a</p>", "b", "é" * 70_000, "<p>a</p>"]
+    pages = [(10 * i + 3, None if i % 3 else f"https://site.example/{i}?q=ä b", x) for i, x in enumerate(texts)]
+    spark.createDataFrame(pages[::-1], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    first, expected = {}, []
+    for page_id, _, text in pages:
+        payload = (text or "").encode()
+        known = first.setdefault(payload, page_id)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                         "response" if known == page_id else "revisit", None if known == page_id else known))
+    assert sorted(map(tuple, warc.archive_pages(spark, folder).collect())) == expected
+
+
+def test_revisits_of_null_and_short_payloads(spark):
+    rows = spark.createDataFrame([(1, None, 9), (2, None, 9), (3, b"ab", 9), (4, b"ab", 9), (5, b"abc", 9), (6, b"abc", 9)],
+                                 "page_id long, payload binary, refers_to long")
+    found = warc.mark_revisits(rows, min_bytes=3)
+    assert found.columns == ["page_id", "payload", "refers_to"]
+    assert {r["page_id"]: r["refers_to"] for r in found.collect()} == dict.fromkeys(range(1, 6)) | {6: 5}
+    assert warc.record("urn:page:1", None, None) == warc.record("urn:page:1", "", b"")
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string, toxic int, quality int")
+    assert near_duplicates.near_duplicates(docs).count() == near_duplicates.keep_one_each(docs).count() == 0
+    assert toxicity.score_toxicity(docs, docs.select("doc_id", "toxic")).count() == 0
+    assert site_quality.judge_documents(docs, docs.select("doc_id", "quality")).count() == 0
+    assert docs.select(fingerprints.signature(F.col("text"))).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert vector_search.top_k(vectors, vectors, 5).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, payload binary")
+    folder = f"file://{tempfile.mkdtemp(prefix='grantlake-warc-')}"
+    archives = warc.write_archives(warc.mark_revisits(pages), f"{folder}/streams")
+    assert warc.read_records(warc.normalise(archives, f"{folder}/records")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def judged_docs(spark):
     # Made up: insults and junk stand for what real labels would mark.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -110,7 +112,27 @@ def test_small_sites_lose_menus_but_not_copied_pages(spark):
     assert {r[0]: r[1] for r in found.groupBy("source").agg(F.sum("lines_dropped")).collect()} == {3: 3, 4: 4, 9: 0}
 
 
+def test_dropped_lines_match_brute_force(spark):
+    rng = random.Random(8)
+    lines = [f"line {i}" for i in range(30)]
+    rows = [(i, "\n".join(x for k, x in enumerate(lines) if rng.random() < 0.3 / (k % 10 + 1)), f"s{min(i % 7, 3)}")
+            for i in range(400)]
+    held = defaultdict(set)
+    for _, text, source in rows:
+        held[source].add(text)
+    share = {(s, x): sum(x in t.split("\n") for t in texts) for s, texts in held.items() for x in lines}
+    pages = {k: n / len(held[k[0]]) for k, n in share.items() if n >= 3}
+    sites = Counter(x for (_, x), part in pages.items() if part > 0.05)
+    common = {(s, x) for (s, x), part in pages.items() if part > (0.05 if sites[x] > 1 else 0.1)}
+    expected = {i: "\n".join(x for x in text.split("\n") if (s, x) not in common) for i, text, s in rows}
+    found = site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+    assert 0 < len(common) < len(share)
+
+
 def test_empty_tables(spark):
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(turns).count() == 0
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_documents(docs).count() == 0
     assert site_lines.drop_site_lines(docs).count() == 0
