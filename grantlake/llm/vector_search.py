@@ -4,21 +4,21 @@ Every query is scored against every vector, block by block. A first histogram
 of all scores shows, per query, which bin holds the k-th highest; that bin is
 divided again until it is one score wide. A last pass returns what reaches the
 k-th score and breaks ties by id. No pass sends more than k scores of a query
-out of one block of vectors.
+out of one task, and vectors are never copied for the blocks that they meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from grantlake.llm.staging import saved
+from grantlake.operators.blocks import first_of_each, in_blocks, reached, search_blocks
 
 _BINS = 128
-_QUERIES, _VECTORS = 1024, 4096  # in a block
+_QUERIES, _VECTORS = 2048, 8192  # in a block
+_AT_ONCE = 512  # queries of a block
 
 
 def quantised(vector: Column, scale: int = 64) -> Column:
@@ -28,36 +28,66 @@ def quantised(vector: Column, scale: int = 64) -> Column:
     return F.when(~odd, whole)
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Rows of about ``size`` vectors of one length, and how many there are of a length at most."""
-    count = max(1, -(-vectors.count() // size))
-    rows = vectors.withColumns({"length": F.size("vector"), name: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")})
-    packed = rows.groupBy("length", name).agg(F.collect_list(F.struct("vec_id", "vector")).alias("all"))
-    return packed.select("length", name, F.col("all.vec_id").alias(f"{name}_ids"),
-                         F.flatten("all.vector").alias(f"{name}_values")), count
-
-
-def _scored(pairs: DataFrame, ranges: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """``work(query_ids, vector_ids, scores, low, width)`` for each pair of blocks; scores of a query with itself are -inf."""
-    limits = ranges.groupBy("length", "queries").agg(F.collect_list(F.struct("query_id", "low", "width")).alias("limits"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                queries, vectors, a, b = (batch[c][row].values.to_numpy() for c in (
-                    "queries_ids", "vectors_ids", "queries_values", "vectors_values"))
-                limit = batch["limits"][row].values
-                order = np.argsort(queries)
-                by_id = np.argsort(limit.field("query_id").to_numpy())
-                low, width = (limit.field(c).to_numpy()[by_id] for c in ("low", "width"))
-                a = a.reshape(len(queries), -1)[order].astype(np.float64)
-                scores = a @ b.reshape(len(vectors), -1).astype(np.float64).T
-                scores[queries[order][:, None] == vectors[None, :]] = -np.inf
-                yield pa.record_batch(work(queries[order], vectors, scores, low, width), schema=arrow)
-
-    names = {"long": pa.int64(), "int": pa.int32()}
-    arrow = pa.schema([(n, names[t]) for n, t in (x.split() for x in schema.split(", "))])
-    return pairs.join(limits, ["length", "queries"]).mapInArrow(score, schema)
+class _Best:
+    """The k highest scores, from ``low`` on, of each query of a block; ties go to the smaller id."""
+
+    def __init__(self, queries: pa.Table, k: int, exact: type):
+        self.ids, self.low, self.width, self.span = (np.array(queries[c]) for c in ("vec_id", "low", "width", "span"))
+        self.vectors, self.lengths = self._by_length(queries, exact)
+        self.k, self.exact = k, exact
+        self.rows = self.others = self.scores = np.zeros(0, np.int64)
+
+    @staticmethod
+    def _by_length(table: pa.Table, exact: type) -> tuple[dict, np.ndarray]:
+        """Per length of vectors, their rows and their matrix."""
+        vectors = table["vector"].combine_chunks()
+        lengths = vectors.value_lengths().to_numpy()
+        found = {}
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            found[length] = rows, vectors.take(pa.array(rows)).flatten().to_numpy().astype(exact).reshape(len(rows), -1)
+        return found, lengths
+
+    def add(self, held: pa.Table) -> None:
+        others, ids = self._by_length(held, self.exact)[0], held["vec_id"].to_numpy()
+        # The lowest score that may still count, per query: its k-th so far.
+        bounds = self.low.astype(float)
+        last = np.flatnonzero(np.bincount(self.rows, minlength=len(self.ids)) >= self.k)
+        if last.size:
+            kth = np.searchsorted(self.rows, last, "right") - 1
+            bounds[last] = np.maximum(bounds[last], self.scores[kth])
+        full = np.isin(np.arange(len(self.ids)), last)
+        rows, columns, values = [self.rows], [self.others], [self.scores]
+        for length, (mine, a) in self.vectors.items():
+            theirs, b = others.get(length, (None, None))
+            if b is None:
+                continue
+            for start in range(0, len(mine), _AT_ONCE):
+                part = mine[start:start + _AT_ONCE]
+                scores = a[start:start + _AT_ONCE] @ b.T
+                itself = np.intersect1d(self.ids[part], ids[theirs], assume_unique=True, return_indices=True)[1:]
+                scores[itself] = -np.inf
+                least = np.maximum(reached(scores, np.where(full[part], bounds[part], -np.inf), self.k), bounds[part])
+                row, column = np.divmod(np.flatnonzero(scores >= least[:, None].astype(self.exact)), len(theirs))
+                rows.append(part[row])
+                columns.append(ids[theirs[column]])
+                values.append(scores[row, column].astype(np.int64))
+        rows, columns, values = map(np.concatenate, (rows, columns, values))
+        kept = first_of_each(rows, [-values, columns], np.full(len(self.ids), self.k))
+        self.rows, self.others, self.scores = rows[kept], columns[kept], values[kept]
+
+    def found(self) -> pa.Table:
+        return pa.table({"query_id": self.ids[self.rows], "vec_id": self.others, "score": self.scores})
+
+
+class _Histogram(_Best):
+    """How many of those scores fall into each bin of the query's range."""
+
+    def found(self) -> pa.Table:
+        above = self.scores - self.low[self.rows]
+        inside = above < self.span[self.rows]
+        found, counts = np.unique((self.rows * _BINS + above // self.width[self.rows])[inside], return_counts=True)
+        return pa.table({"query_id": self.ids[found // _BINS], "bin": found % _BINS, "found": counts})
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -76,50 +106,34 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors, queries = saved(usable(vectors), "vectors"), saved(usable(queries), "queries")
     norm = F.aggregate("vector", F.lit(0.0), lambda n, x: n + x.cast("double") * x)
     limit = int(vectors.union(queries).agg(F.coalesce(F.max(norm), F.lit(0.0))).first()[0]) + 1
-    asked, asked_blocks = _blocks(queries, _QUERIES, "queries")
-    held, held_blocks = _blocks(vectors, _VECTORS, "vectors")
-    pairs = asked.withColumn("vectors", F.explode(F.sequence(F.lit(0), F.lit(held_blocks - 1)))).join(
-        held.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1)))), ["length", "queries", "vectors"])
-    width = -(-(2 * limit + 1) // _BINS)
-    ranges = asked.select("length", "queries", F.explode("queries_ids").alias("query_id"), F.lit(-limit).cast("long").alias("low"),
-                          F.lit(width).cast("long").alias("width"), F.lit(k).cast("long").alias("need"))
-
-    def count(ids: np.ndarray, _: np.ndarray, scores: np.ndarray, low: np.ndarray, width: np.ndarray) -> list:
-        most = min(k, scores.shape[1])
-        above = np.partition(scores, scores.shape[1] - most, axis=1)[:, -most:] - low[:, None]
-        bins = np.floor(above / width[:, None])
-        rows, columns = np.nonzero((above >= 0) & (above < span))
-        found, counts = np.unique(rows * _BINS + bins[rows, columns].astype(np.int64), return_counts=True)
-        return [pa.array(x) for x in (ids[found // _BINS], found % _BINS, counts)]
-
-    def select(ids: np.ndarray, others: np.ndarray, scores: np.ndarray, low: np.ndarray, _: np.ndarray) -> list:
-        rows, columns = np.nonzero((scores >= low[:, None]) & np.isfinite(scores))
-        value = scores[rows, columns].astype(np.int64)
-        order = np.lexsort((others[columns], -value, rows))
-        rows, columns, value = rows[order], columns[order], value[order]
-        first = np.searchsorted(rows, rows)
-        kept = np.arange(len(rows)) - first < k
-        return [pa.array(x[kept]) for x in (ids[rows], others[columns], value)]
+    exact = np.float32 if limit < 2**24 else np.float64  # holds every product and partial sum
+    held = in_blocks(vectors, _VECTORS, "vectors")
+    span = 2 * limit + 1  # of the scores that the next histogram divides
+    width = -(-span // _BINS)
+    ranges = queries.withColumns({"low": F.lit(-limit).cast("long"), "need": F.lit(k).cast("long")})
+
+    def searched(search: type[_Best], schema: str) -> DataFrame:
+        limits = {"width": F.lit(width).cast("long"), "span": F.lit(span).cast("long")}
+        asked = in_blocks(ranges.drop("need").withColumns(limits), _QUERIES, "queries")
+        return search_blocks(held, asked, lambda rows: search(rows, k, exact), schema)
 
     from_top = Window.partitionBy("query_id").orderBy(F.desc("bin"))
-    span = width * _BINS  # of the scores that the next histogram divides
     while True:
-        counts = _scored(pairs, ranges, count, "query_id long, bin long, found long")
+        counts = searched(_Histogram, "query_id long, bin long, found long")
         bins = (counts.groupBy("query_id", "bin").agg(F.sum("found").alias("found"))
                 .withColumn("total", F.sum("found").over(from_top)))
-        reached = bins.join(ranges.select("query_id", "need"), "query_id").filter(
+        reached_bins = bins.join(ranges.select(F.col("vec_id").alias("query_id"), "need"), "query_id").filter(
             (F.col("total") >= F.col("need")) & (F.col("total") - F.col("found") < F.col("need")))
-        finer = -(-width // _BINS)
         # A query with fewer than k scores keeps its range, whose lower end lets all of them through.
-        hit = reached.select("query_id", "bin", (F.col("total") - F.col("found")).alias("passed"))
-        ranges = saved(ranges.join(hit, "query_id", "left").select(
-            "length", "queries", "query_id", (F.col("low") + F.coalesce("bin", F.lit(0)) * F.col("width")).alias("low"),
-            F.lit(finer).cast("long").alias("width"), (F.col("need") - F.coalesce("passed", F.lit(0))).alias("need")), "ranges")
+        hit = reached_bins.select(F.col("query_id").alias("vec_id"), "bin", (F.col("total") - F.col("found")).alias("passed"))
+        ranges = saved(ranges.join(hit, "vec_id", "left").select(
+            "vec_id", "vector", (F.col("low") + F.coalesce("bin", F.lit(0)) * F.lit(width)).alias("low"),
+            (F.col("need") - F.coalesce("passed", F.lit(0))).alias("need")), "ranges")
         if width == 1:
             break
-        span, width = width, finer
+        span, width = width, -(-width // _BINS)
 
-    chosen = _scored(pairs, ranges, select, "query_id long, vec_id long, score long")
+    chosen = searched(_Best, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return chosen.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

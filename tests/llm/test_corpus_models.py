@@ -99,6 +99,17 @@ def test_top_k_with_ties_matches_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_top_k_copies_no_vectors_for_the_blocks_they_meet(spark, monkeypatch):
+    table = spark.range(90).selectExpr("id AS vec_id", "array(id % 7, id % 11 - 5, -id) AS vector")
+    whole = sorted(map(tuple, vector_search.top_k(table, table, 4).collect()))
+    monkeypatch.setattr(vector_search, "_QUERIES", 20)
+    monkeypatch.setattr(vector_search, "_VECTORS", 10)
+    found = vector_search.top_k(table, table, 4)
+    assert sorted(map(tuple, found.collect())) == whole
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Broadcast" not in plan
+
+
 def test_archives_round_trip(spark):
     folder = f"file://{tempfile.mkdtemp(prefix='grantlake-warc-')}"
     payloads = {"a": b"", "b": "é\r\n\r\nWARC/1.1".encode(), "c": b"x" * 3_000_000}
