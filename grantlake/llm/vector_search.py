@@ -31,16 +31,16 @@ def quantised(vector: Column, scale: int = 64) -> Column:
 class _Best:
     """The k highest scores, from ``low`` on, of each query of a block; ties go to the smaller id."""
 
-    def __init__(self, queries: pa.Table, k: int, exact: type):
+    def __init__(self, queries: dict[str, pa.Array], k: int, exact: type):
         self.ids, self.low, self.width, self.span = (np.array(queries[c]) for c in ("vec_id", "low", "width", "span"))
         self.vectors, self.lengths = self._by_length(queries, exact)
         self.k, self.exact = k, exact
         self.rows = self.others = self.scores = np.zeros(0, np.int64)
 
     @staticmethod
-    def _by_length(table: pa.Table, exact: type) -> tuple[dict, np.ndarray]:
+    def _by_length(table: dict[str, pa.Array], exact: type) -> tuple[dict, np.ndarray]:
         """Per length of vectors, their rows and their matrix."""
-        vectors = table["vector"].combine_chunks()
+        vectors = table["vector"]
         lengths = vectors.value_lengths().to_numpy()
         found = {}
         for length in np.unique(lengths):
@@ -48,7 +48,7 @@ class _Best:
             found[length] = rows, vectors.take(pa.array(rows)).flatten().to_numpy().astype(exact).reshape(len(rows), -1)
         return found, lengths
 
-    def add(self, held: pa.Table) -> None:
+    def add(self, held: dict[str, pa.Array]) -> None:
         others, ids = self._by_length(held, self.exact)[0], held["vec_id"].to_numpy()
         # The lowest score that may still count, per query: its k-th so far.
         bounds = self.low.astype(float)

@@ -125,3 +125,15 @@ def test_vector_cells_cover_valid_documents(tables):
     cells = search.vector_cell_assignments(docs)
     assert cells.count() == search.valid_documents(docs).count()
     assert cells.where("cell IS NULL OR centre_similarity > 1.000001").count() == 0
+
+
+def test_exact_search_copies_no_vectors_for_the_blocks_they_meet(spark, monkeypatch):
+    from grantlake.operators import knn
+    monkeypatch.setattr(knn, "BLOCK_DOCS", 10)
+    monkeypatch.setattr(knn, "BLOCK_QUERIES", 10)
+    docs = spark.range(60).selectExpr("string(id) AS id", "array(1.0D, id % 7, id % 11) AS embedding")
+    asks = spark.range(40).selectExpr("id AS query_id", "3 AS k", "array(1.0D, id % 5, id) AS q_embedding")
+    found = knn.knn(docs, asks)
+    assert found.count() == 120
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Broadcast" not in plan
