@@ -23,7 +23,7 @@ def answer_stream(spark: SparkSession, requests: DataFrame, docs: DataFrame, out
                   trigger: dict | None = None, index: SearchIndex | None = None):
     """Start answering a streaming DataFrame of requests; returns the streaming query.
 
-    The search index (postings, lengths) is built once and shared by all
+    The search index is built once and shared by all
     micro-batches.
     """
     index = index or SearchIndex(docs)

@@ -137,3 +137,13 @@ def test_exact_search_copies_no_vectors_for_the_blocks_they_meet(spark, monkeypa
     assert found.count() == 120
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "Broadcast" not in plan
+
+
+def test_common_words_leave_only_the_best_documents_of_a_task(spark):
+    from grantlake.operators import bm25
+    docs = spark.range(400).selectExpr("string(id) AS id", "string(null) AS country", "int(2020) AS year", "'wind and sea' AS text")
+    asks = spark.range(30).selectExpr("id AS query_id", "'the sea' AS q", "2 AS k", "string(null) AS country",
+                                      "int(null) AS year_min", "int(null) AS year_max")
+    index = search.stored(bm25.index_blocks(docs, search.F.col("text")), "test-index")
+    found = bm25.best_matches(index, bm25.doc_frequencies(index), asks)
+    assert 60 <= found.count() <= 60 * spark.sparkContext.defaultParallelism
