@@ -147,3 +147,12 @@ def test_common_words_leave_only_the_best_documents_of_a_task(spark):
     index = search.stored(bm25.index_blocks(docs, search.F.col("text")), "test-index")
     found = bm25.best_matches(index, bm25.doc_frequencies(index), asks)
     assert 60 <= found.count() <= 60 * spark.sparkContext.defaultParallelism
+
+
+def test_few_rows_at_once_meet_all_centres():
+    import pandas as pd
+
+    from grantlake.operators import cells
+    batch = pd.DataFrame({"id": range(3 * cells.ROWS_AT_ONCE + 5)})
+    parts = list(cells._slices([batch, batch[:0]]))
+    assert max(map(len, parts)) == cells.ROWS_AT_ONCE and pd.concat(parts).equals(batch)
