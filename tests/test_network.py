@@ -42,3 +42,13 @@ def test_ranks_of_landed_organisations(spark, odd_dir):
     found = network.organisation_network_rank(spark, odd_dir).collect()
     assert len({r["organisationID"] for r in found}) == len(found)
     assert sum(r["score"] for r in found) == pytest.approx(1, rel=1e-4)
+
+
+def test_few_steps_when_well_connected(spark, monkeypatch):
+    pick, kept = random.Random(5), []
+    # Made up: every project has members from everywhere, so that little is left to correct after a few steps.
+    pairs = {(g, m) for g in range(300) for m in pick.sample(range(200), 12)}
+    monkeypatch.setattr(network, "stored", lambda df, name, store=network.stored: kept.append(name) or store(df, name))
+    found = {r["org"]: r["score"] for r in network.walk_scores(spark.createDataFrame(list(pairs), "project int, org int"), "project", "org").collect()}
+    assert all(abs(found[m] / s - 1) < 1e-4 for m, s in _exact(pairs).items())
+    assert kept.count("network-scores") <= 7
