@@ -26,17 +26,27 @@ def _places(starts: np.ndarray, selector: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[:, None] + slots, slots.astype(_U) * _U(_BITS[selector - 1])
 
 
+def _selectors(numbers: np.ndarray) -> np.ndarray:
+    """Per number, the selector of a word that begins with it and holds as many numbers of its block as fit."""
+    blocks = -(-len(numbers) // BLOCK)
+    padded = np.zeros(blocks * BLOCK, numbers.dtype)
+    padded[: len(numbers)] = numbers
+    # The greatest of the numbers that a word would hold; zeros follow each block.
+    greatest = np.pad(padded.reshape(blocks, BLOCK), ((0, 0), (0, COUNTS[0])))
+    selectors, held = np.full((blocks, BLOCK), len(COUNTS), np.int8), 1
+    for count, bits in zip(COUNTS[-2::-1], _BITS[-2::-1]):
+        greatest = np.maximum(greatest[:, : held - count], greatest[:, count - held :])
+        # Numbers that fit into a word of more also fit into all words of fewer.
+        selectors -= greatest[:, :BLOCK] < 1 << bits if bits < 8 * numbers.itemsize else np.True_
+        held = count
+    return selectors.reshape(-1)[: len(numbers)]
+
+
 def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that hold ``numbers`` (unsigned), and the index of each block's first word."""
-    numbers, n = numbers.astype(_U), len(numbers)
+    selectors, numbers, n = _selectors(numbers), numbers.astype(_U), len(numbers)
     at = np.arange(n)
     ends = np.minimum((at // BLOCK + 1) * BLOCK, n)
-    selectors = np.zeros(n, np.int8)
-    for selector, (count, bits) in enumerate(zip(COUNTS, _BITS), 1):
-        wide = np.concatenate([[0], np.cumsum(numbers >> _U(bits) != 0)])
-        fits = wide[np.minimum(at + count, ends)] == wide[:-1]
-        selectors[(selectors == 0) & fits] = selector
-    selectors[selectors == 0] = len(COUNTS)
     following = np.minimum(at + _IN_WORD[selectors], ends)
 
     # All blocks are walked side by side, a word of each at a time.
@@ -45,7 +55,9 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found.append(reached)
         after = following[reached]
         reached = after[after < ends[reached]]
-    starts = np.sort(np.concatenate(found)) if found else at
+    begins = np.zeros(n, bool)
+    begins[np.concatenate([at[:0], *found])] = True
+    starts = np.flatnonzero(begins)
     words = selectors[starts].astype(_U) << _U(60)
     for selector in np.unique(selectors[starts]).tolist():
         own = np.flatnonzero(selectors[starts] == selector)

@@ -30,6 +30,20 @@ def test_small_numbers_share_words():
     assert len(words) == -(-word_coding.BLOCK // 60)
 
 
+@pytest.mark.parametrize("kind", [np.uint16, np.uint32, np.uint64])
+def test_words_hold_as_many_numbers_as_fit(kind):
+    random = np.random.default_rng(4)
+    numbers = (2 ** random.uniform(0, 16, word_coding.BLOCK + 99)).astype(kind)
+    expected = []
+    for block in (numbers[: word_coding.BLOCK].tolist(), numbers[word_coding.BLOCK :].tolist()):
+        while block:
+            count = next(n for n in word_coding.COUNTS if max(block[:n]) >> 60 // n == 0)
+            expected.append(word_coding.COUNTS.index(count) + 1)
+            block = block[count:]
+    words, _ = word_coding.encode(numbers)
+    assert (words >> np.uint64(60)).tolist() == expected
+
+
 def test_files_give_back_all_ids(spark):
     from tokenizers import Tokenizer
 
